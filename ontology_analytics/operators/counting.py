@@ -3,20 +3,20 @@
 The count for a query depends only on its disease, so genes are gathered once
 per distinct seed disease, not once per query:
 
-1. ``evidence_pairs``: associations reduced to distinct ``(disease, gene)``
-   with a map-side combine, so repeated evidence never fans out downstream.
-2. ``reached_genes``: the seed-to-related-disease table joined to those pairs
-   with hot-key salting, then deduplicated to distinct ``(seed, gene)``.
+1. ``reached_genes``: associations are shuffled once by ``(disease, salt)``,
+   reduced to distinct ``(disease, gene)`` pairs on that partitioning (so
+   repeated evidence never fans out), joined to the seed-to-related-disease
+   table with hot-key salting, then deduplicated to distinct ``(seed, gene)``.
    A null gene survives as a marker that the seed reaches some association.
-3. ``seed_gene_counts``: ``count(gene_id)`` per seed over the distinct pairs,
+2. ``seed_gene_counts``: ``count(gene_id)`` per seed over the distinct pairs,
    which is the exact distinct count and needs only a partial-aggregated
    shuffle of one row per seed and task.
-4. ``grouped_counts``: query groups (a label, or a batch and a label) that name
+3. ``grouped_counts``: query groups (a label, or a batch and a label) that name
    one disease take that disease's count by an equi-join; groups that pool
    several diseases (the null label, colliding labels) count distinct genes
    over the union of their diseases' pairs.
 
-Distinct counts do not add up over diseases, so step 4 never sums counts.
+Distinct counts do not add up over diseases, so step 3 never sums counts.
 """
 
 from __future__ import annotations
@@ -55,12 +55,13 @@ def reached_genes(
     ``reach`` holds ``disease_id, related_disease`` rows (a seed and one member
     of its neighbourhood). Seeds that reach no association have no row.
     """
-    pairs = evidence_pairs(associations).withColumnRenamed(S.DISEASE, S.RELATED)
+    evidence = associations.select(F.col(S.DISEASE).alias(S.RELATED), S.GENE).where(F.col(S.RELATED).isNotNull())
     joined = salted_join(
-        pairs,
+        evidence,
         reach.select(S.DISEASE, S.RELATED),
         S.RELATED,
         S.GENE,
+        distinct=True,
         hot_keys=hot_keys,
         buckets=buckets,
     )

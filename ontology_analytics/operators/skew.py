@@ -9,6 +9,11 @@ The hot keys are the ``hot_keys`` most frequent values of the large side, found
 with a map-side combined count and a top-k (``TakeOrderedAndProject``), so the
 list has a proven size bound and is safe to broadcast. Salting a key that is
 not really hot costs only ``buckets`` copies of its few rows on the other side.
+
+With ``distinct=True`` the large side is deduplicated on the way: it is
+shuffled once by ``(key, salt)``, and because that partitioning also clusters
+every ``(key, salt, ...)`` group, the deduplication and the join both run on
+it without a second shuffle of the large side.
 """
 
 from __future__ import annotations
@@ -41,6 +46,7 @@ def salted_join(
     key: str,
     spread: str,
     *,
+    distinct: bool = False,
     hot_keys: int = DEFAULT_HOT_KEYS,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
@@ -49,13 +55,16 @@ def salted_join(
     Rows of ``large`` whose key is hot get a salt from the hash of ``spread``
     (a column that varies within the key, such as a gene); the rows of
     ``small`` on those keys are repeated once per salt. The result equals
-    ``large.join(small, key)``; the salt column is dropped.
+    ``large.join(small, key)`` (with ``large`` deduplicated first when
+    ``distinct`` is set); the salt column is dropped.
     """
     hot = F.broadcast(top_keys(large, key, hot_keys))
     large_salted = large.join(hot, key, "left").withColumn(
         _SALT,
         F.when(F.col(_HOT), F.pmod(F.xxhash64(F.col(spread)), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
     ).drop(_HOT)
+    if distinct:
+        large_salted = large_salted.repartition(key, _SALT).distinct()
     small_salted = small.join(hot, key, "left").withColumn(
         _SALT,
         F.explode(

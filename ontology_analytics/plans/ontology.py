@@ -9,7 +9,7 @@ from ontology_analytics import schemas as S
 from ontology_analytics.functions.labels import query_label
 from ontology_analytics.operators import graph as G
 from ontology_analytics.operators.contract import require_columns
-from ontology_analytics.operators.counting import evidence_pairs, grouped_counts, order_results, reached_genes
+from ontology_analytics.operators.counting import grouped_counts, order_results, reached_genes
 from ontology_analytics.operators.neighborhood import seeds_of
 from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.sources.queries import valid_queries
@@ -45,10 +45,12 @@ def descendant_gene_counts(associations: DataFrame, hierarchy: DataFrame) -> Dat
     all_nodes = G.nodes(hierarchy)
     closure = G.ancestor_closure(hierarchy).select(G.NODE, G.ANCESTOR)
     upward = closure.unionByName(all_nodes.select(G.NODE, F.col(G.NODE).alias(G.ANCESTOR))).distinct()
-    pairs = evidence_pairs(associations).where(F.col(S.GENE).isNotNull()).withColumnRenamed(S.DISEASE, G.NODE)
-    propagated = salted_join(pairs, upward, G.NODE, S.GENE).select(G.ANCESTOR, S.GENE, G.NODE)
+    evidence = associations.select(F.col(S.DISEASE).alias(G.NODE), S.GENE).where(
+        F.col(G.NODE).isNotNull() & F.col(S.GENE).isNotNull()
+    )
+    propagated = salted_join(evidence, upward, G.NODE, S.GENE, distinct=True).select(G.ANCESTOR, S.GENE)
     genes = propagated.groupBy(F.col(G.ANCESTOR).alias(G.NODE)).agg(F.count_distinct(S.GENE).alias("genes"))
-    own = pairs.groupBy(G.NODE).agg(F.count(S.GENE).alias("own_genes"))
+    own = evidence.groupBy(G.NODE).agg(F.count_distinct(S.GENE).alias("own_genes"))
     zero = F.lit(0).cast("bigint")
     return (
         all_nodes.join(genes, G.NODE, "left")
