@@ -46,18 +46,22 @@ def salted_join(
     key: str,
     spread: str,
     *,
+    how: str = "inner",
     distinct: bool = False,
     hot_keys: int = DEFAULT_HOT_KEYS,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Inner equi-join of ``large`` and ``small`` on ``key``, salted on hot keys.
+    """Equi-join of ``large`` and ``small`` on ``key``, salted on hot keys.
 
     Rows of ``large`` whose key is hot get a salt from the hash of ``spread``
-    (a column that varies within the key, such as a gene); the rows of
-    ``small`` on those keys are repeated once per salt. The result equals
-    ``large.join(small, key)`` (with ``large`` deduplicated first when
+    (a column that varies within the key, such as a gene or a request); the
+    rows of ``small`` on those keys are repeated once per salt. ``how`` is
+    ``"inner"`` or ``"left"`` (``large`` on the left). The result equals
+    ``large.join(small, key, how)`` (with ``large`` deduplicated first when
     ``distinct`` is set); the salt column is dropped.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
     hot = F.broadcast(top_keys(large, key, hot_keys))
     large_salted = large.join(hot, key, "left").withColumn(
         _SALT,
@@ -71,4 +75,4 @@ def salted_join(
             F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
         ),
     ).drop(_HOT)
-    return large_salted.join(small_salted, [key, _SALT], "inner").drop(_SALT)
+    return large_salted.join(small_salted, [key, _SALT], how).drop(_SALT)

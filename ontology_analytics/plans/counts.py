@@ -24,6 +24,7 @@ from ontology_analytics.operators.counting import (
     seed_gene_counts,
 )
 from ontology_analytics.operators.neighborhood import reach, seeds_of
+from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import (
     read_associations_table,
@@ -77,7 +78,7 @@ def request_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataF
     """
     requests = queries.select(S.REQUEST, S.BATCH, S.GENE, S.DISEASE).dropDuplicates([S.REQUEST])
     counts = seed_gene_counts(disease_gene_reach(queries, associations, hierarchy))
-    return requests.join(counts, S.DISEASE).select(
+    return salted_join(requests.where(F.col(S.DISEASE).isNotNull()), counts, S.DISEASE, S.REQUEST).select(
         S.REQUEST, S.BATCH, query_label().alias(S.QUERY), S.RESULT
     )
 
@@ -86,7 +87,7 @@ def pair_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataFram
     """``gene_id, disease_id, Result`` per distinct query pair; a null gene is its own pair."""
     pairs = queries.select(S.GENE, S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
     counts = seed_gene_counts(disease_gene_reach(queries, associations, hierarchy))
-    return pairs.join(counts, S.DISEASE).select(S.GENE, S.DISEASE, S.RESULT)
+    return salted_join(pairs, counts, S.DISEASE, S.GENE).select(S.GENE, S.DISEASE, S.RESULT)
 
 
 def association_counts_with_zero(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ontology_analytics import schemas as S
 from ontology_analytics.operators.contract import require_columns
 from ontology_analytics.operators.counting import reached_genes, seed_gene_counts
 from ontology_analytics.operators.neighborhood import reach, seeds_of
+from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.plans.counts import all_diseases
 from ontology_analytics.sources import queries as Q
 from ontology_analytics.sources.tables import (
@@ -87,7 +88,7 @@ def batch_summary(requests: DataFrame, associations: DataFrame, hierarchy: DataF
         reached_genes(reach(seeds_of(per_request.where(F.col("valid"))), hierarchy), associations)
     ).select(S.DISEASE, F.lit(True).alias("answered"))
     return (
-        per_request.join(answered, S.DISEASE, "left")
+        salted_join(per_request, answered, S.DISEASE, S.REQUEST, how="left")
         .groupBy(S.BATCH)
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -109,17 +110,15 @@ def unknown_queries(requests: DataFrame, associations: DataFrame, hierarchy: Dat
         .agg(F.count_distinct(S.REQUEST).alias("requests"))
     )
     genes = (
-        associations.select(F.col(S.GENE).alias("_g"))
-        .where(F.col("_g").isNotNull())
+        associations.select(S.GENE)
+        .where(F.col(S.GENE).isNotNull())
         .distinct()
         .withColumn("gene_known", F.lit(True))
     )
-    diseases = all_diseases(associations, hierarchy).select(
-        F.col(S.DISEASE).alias("_d"), F.lit(True).alias("disease_known")
-    )
+    diseases = all_diseases(associations, hierarchy).withColumn("disease_known", F.lit(True))
+    with_genes = salted_join(pairs, genes, S.GENE, S.DISEASE, how="left")
     flagged = (
-        pairs.join(genes, pairs[S.GENE] == genes["_g"], "left")
-        .join(diseases, pairs[S.DISEASE] == diseases["_d"], "left")
+        salted_join(with_genes, diseases, S.DISEASE, S.GENE, how="left")
         .select(
             S.GENE,
             S.DISEASE,
