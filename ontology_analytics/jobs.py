@@ -16,6 +16,7 @@ JOBS: dict[str, Job] = {
     # association counts
     "association_counts": counts.association_counts_job,
     "batch_association_counts": counts.batch_association_counts_job,
+    "scored_association_counts": counts.scored_association_counts_job,
     "request_counts": counts.request_counts_job,
     "pair_counts": counts.pair_counts_job,
     "association_counts_with_zero": counts.association_counts_with_zero_job,

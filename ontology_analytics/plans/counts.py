@@ -34,6 +34,9 @@ from ontology_analytics.sources.tables import (
 )
 from ontology_analytics.functions.labels import query_label
 
+# Evidence score at or above which an association counts as strong.
+DEFAULT_MIN_SCORE = 0.5
+
 
 def _inputs(associations: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
@@ -58,6 +61,20 @@ def association_counts(queries: DataFrame, associations: DataFrame, hierarchy: D
     return order_results(grouped_counts(labelled, reached, [S.QUERY]))
 
 
+def scored_association_counts(
+    queries: DataFrame, associations: DataFrame, hierarchy: DataFrame, min_score: float = DEFAULT_MIN_SCORE
+) -> DataFrame:
+    """Association counts over evidence with ``score >= min_score`` only.
+
+    Curators often trust only stronger evidence; rows with a null or lower
+    score are left out before anything else, and the filter reaches the
+    parquet scan. Rows, labels and order follow :func:`association_counts`.
+    """
+    require_columns(associations, S.ASSOCIATIONS_REQUIRED + [(S.SCORE, "double")])
+    strong = associations.where(F.col(S.SCORE) >= F.lit(min_score))
+    return association_counts(queries, strong, hierarchy)
+
+
 def batch_association_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """``batch_id, Query, Result``: every batch counted as if it were submitted alone.
 
@@ -125,13 +142,11 @@ def labelled_association_counts(
         .agg(F.min(F.struct(S.GENE, S.DISEASE)).alias("pair"))
         .select(S.QUERY, F.col("pair.gene_id").alias(S.GENE), F.col("pair.disease_id").alias(S.DISEASE))
     )
-    gl = gene_labels.select(F.col(S.GENE).alias("_g"), F.col(S.LABEL).alias("gene_label"))
-    dl = disease_labels.select(F.col(S.DISEASE).alias("_d"), F.col(S.LABEL).alias("disease_label"))
-    named = (
-        names.join(gl, names[S.GENE] == gl["_g"], "left")
-        .join(dl, names[S.DISEASE] == dl["_d"], "left")
-        .select(S.QUERY, "gene_label", "disease_label")
-    )
+    gl = gene_labels.select(S.GENE, F.col(S.LABEL).alias("gene_label"))
+    dl = disease_labels.select(S.DISEASE, F.col(S.LABEL).alias("disease_label"))
+    # A popular gene or disease names many labels, so both lookups are salted.
+    with_gene = salted_join(names, gl, S.GENE, S.QUERY, how="left")
+    named = salted_join(with_gene, dl, S.DISEASE, S.QUERY, how="left").select(S.QUERY, "gene_label", "disease_label")
     out = counts.join(named, S.QUERY, "left").select(S.QUERY, S.RESULT, "gene_label", "disease_label")
     return order_results(out)
 
@@ -203,6 +218,12 @@ def association_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return association_counts(*_job_inputs(spark, tables_dir))
 
 
+def scored_association_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts for every valid request over evidence scored at least 0.5."""
+    queries, _, hierarchy = _job_inputs(spark, tables_dir)
+    return scored_association_counts(queries, read_table(spark, tables_dir, S.ASSOCIATIONS_TABLE), hierarchy)
+
+
 def batch_association_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per query batch of ``query_pairs``."""
     return batch_association_counts(*_job_inputs(spark, tables_dir))
@@ -269,6 +290,14 @@ GROUP BY q.Query
 ORDER BY Result DESC, Query ASC NULLS FIRST
 """
 
+SCORED_ASSOCIATION_COUNTS_SQL = QUERIES_CTE + """
+SELECT q.Query, count(DISTINCT a.gene_id) AS Result
+FROM q JOIN rel ON rel.d = q.disease_id JOIN associations a ON a.disease_id = rel.r
+WHERE a.score >= 0.5
+GROUP BY q.Query
+ORDER BY Result DESC, Query ASC NULLS FIRST
+"""
+
 BATCH_ASSOCIATION_COUNTS_SQL = QUERIES_CTE + """
 SELECT q.batch_id, q.Query, count(DISTINCT a.gene_id) AS Result
 FROM q JOIN rel ON rel.d = q.disease_id JOIN associations a ON a.disease_id = rel.r

@@ -45,3 +45,8 @@ def test_descendant_counts_have_no_python(spark, data_root):
     plan = _plan(O.descendant_gene_counts_job(spark, os.path.join(data_root, "sf0.001")))
     for word in FORBIDDEN:
         assert word not in plan
+
+
+def test_score_filter_reaches_the_scan(spark, data_root):
+    plan = _plan(C.scored_association_counts_job(spark, os.path.join(data_root, "sf0.001")))
+    assert "GreaterThanOrEqual(score,0.5)" in plan
