@@ -17,6 +17,8 @@ JOBS: dict[str, Job] = {
     "association_counts": counts.association_counts_job,
     "batch_association_counts": counts.batch_association_counts_job,
     "scored_association_counts": counts.scored_association_counts_job,
+    "distinct_gene_count": counts.distinct_gene_count_job,
+    "order_results": counts.order_results_job,
     "request_counts": counts.request_counts_job,
     "pair_counts": counts.pair_counts_job,
     "association_counts_with_zero": counts.association_counts_with_zero_job,
@@ -27,6 +29,7 @@ JOBS: dict[str, Job] = {
     "approx_association_counts": sketches.approx_association_counts_job,
     # neighbourhoods
     "disease_neighborhood": neighborhoods.disease_neighborhood_job,
+    "self_diseases": neighborhoods.self_diseases_job,
     "child_diseases": neighborhoods.child_diseases_job,
     "parent_diseases": neighborhoods.parent_diseases_job,
     "related_genes": neighborhoods.related_genes_job,

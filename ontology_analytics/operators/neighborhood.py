@@ -62,6 +62,15 @@ def seeds_of(queries: DataFrame) -> DataFrame:
     return queries.select(S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
 
 
+def self_relations(seeds: DataFrame) -> DataFrame:
+    """``disease_id, related_disease, relation``: each non-null seed related to itself."""
+    return (
+        seeds.select(S.DISEASE)
+        .where(F.col(S.DISEASE).isNotNull())
+        .select(S.DISEASE, F.col(S.DISEASE).alias(S.RELATED), F.lit(SELF).alias(S.RELATION))
+    )
+
+
 def neighborhood(
     seeds: DataFrame,
     hierarchy: DataFrame,
@@ -83,7 +92,7 @@ def neighborhood(
             rel = rel.where(F.col(S.RELATION) == hop_kinds[0])
         parts.append(rel.join(seeds, S.DISEASE, "left_semi"))
     if SELF in kinds:
-        parts.append(seeds.select(S.DISEASE, F.col(S.DISEASE).alias(S.RELATED), F.lit(SELF).alias(S.RELATION)))
+        parts.append(self_relations(seeds))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

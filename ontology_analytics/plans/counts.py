@@ -75,6 +75,12 @@ def scored_association_counts(
     return association_counts(queries, strong, hierarchy)
 
 
+def distinct_gene_count(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """``Query, Result``: distinct non-null genes per label, before any ordering."""
+    labelled = queries.select(query_label().alias(S.QUERY), S.DISEASE)
+    return grouped_counts(labelled, disease_gene_reach(queries, associations, hierarchy), [S.QUERY])
+
+
 def batch_association_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """``batch_id, Query, Result``: every batch counted as if it were submitted alone.
 
@@ -224,6 +230,16 @@ def scored_association_counts_job(spark: SparkSession, tables_dir: str) -> DataF
     return scored_association_counts(queries, read_table(spark, tables_dir, S.ASSOCIATIONS_TABLE), hierarchy)
 
 
+def distinct_gene_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unordered distinct-gene counts per label of ``query_pairs``."""
+    return distinct_gene_count(*_job_inputs(spark, tables_dir))
+
+
+def order_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct-gene counts put in result order: Result descending, then Query."""
+    return order_results(distinct_gene_count(*_job_inputs(spark, tables_dir)))
+
+
 def batch_association_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per query batch of ``query_pairs``."""
     return batch_association_counts(*_job_inputs(spark, tables_dir))
@@ -298,6 +314,12 @@ GROUP BY q.Query
 ORDER BY Result DESC, Query ASC NULLS FIRST
 """
 
+DISTINCT_GENE_COUNT_SQL = QUERIES_CTE + """
+SELECT q.Query, count(DISTINCT a.gene_id) AS Result
+FROM q JOIN rel ON rel.d = q.disease_id JOIN associations a ON a.disease_id = rel.r
+GROUP BY q.Query
+"""
+
 BATCH_ASSOCIATION_COUNTS_SQL = QUERIES_CTE + """
 SELECT q.batch_id, q.Query, count(DISTINCT a.gene_id) AS Result
 FROM q JOIN rel ON rel.d = q.disease_id JOIN associations a ON a.disease_id = rel.r
