@@ -42,7 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "iterative or streaming jobs on a cluster"
             )
         base = tempfile.mkdtemp(prefix="ontology-analytics-")
-        spark.conf.set(_CHECKPOINT_CONF, base)
     if current is None:
         sc.setCheckpointDir(base)
     return base
