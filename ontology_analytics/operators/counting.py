@@ -13,8 +13,8 @@ per distinct seed disease, not once per query:
    shuffle of one row per seed and task.
 3. ``grouped_counts``: query groups (a label, or a batch and a label) that name
    one disease take that disease's count by an equi-join; groups that pool
-   several diseases (the null label, colliding labels) count distinct genes
-   over the union of their diseases' pairs.
+   several diseases (the null label, labels with ', ' inside an ID) count
+   distinct genes over the union of their diseases' pairs.
 
 Distinct counts do not add up over diseases, so step 3 never sums counts.
 """
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
+from ontology_analytics.functions.labels import names_one_pair
 from ontology_analytics.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_KEYS, salted_join
 
 _N_SEEDS = "__n_seeds"
@@ -93,6 +94,19 @@ def grouped_counts(
     if seed_counts is None:
         seed_counts = seed_gene_counts(reached)
     q = keyed_queries.select(*group_cols, S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
+    if S.QUERY in group_cols:
+        # A label that names one pair names one disease: its groups read that
+        # disease's count; only the null label and labels with ', ' inside an
+        # ID can pool several diseases.
+        one = names_one_pair(S.QUERY)
+        single = salted_join(q.where(one), seed_counts, S.DISEASE, S.QUERY).select(*group_cols, S.RESULT)
+        pooled = (
+            q.where(~one)
+            .join(reached, S.DISEASE)
+            .groupBy(*group_cols)
+            .agg(F.count_distinct(S.GENE).alias(S.RESULT))
+        )
+        return single.unionByName(pooled)
     per_group = q.groupBy(*group_cols).agg(
         F.count(S.DISEASE).alias(_N_SEEDS),
         F.min(S.DISEASE).alias(_SEED),

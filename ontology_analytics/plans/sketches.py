@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
-from ontology_analytics.functions.labels import query_label
+from ontology_analytics.functions.labels import names_one_pair, query_label
 from ontology_analytics.operators.contract import require_columns
 from ontology_analytics.operators.counting import order_results
 from ontology_analytics.operators.neighborhood import reach, seeds_of
+from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import (
     read_associations_table,
@@ -101,7 +102,7 @@ def approx_association_counts(queries: DataFrame, associations: DataFrame, hiera
     """Association counts with HLL estimates; same rows and order rule as the exact counts.
 
     Per seed disease the sketches of its neighbourhood are unioned once;
-    labels naming one disease read that estimate, labels pooling several
+    labels naming one pair read that estimate, labels that can pool several
     diseases union their seeds' sketches.
     """
     associations = require_columns(associations, S.ASSOCIATIONS_REQUIRED)
@@ -118,17 +119,11 @@ def approx_association_counts(queries: DataFrame, associations: DataFrame, hiera
         .groupBy(S.DISEASE)
         .agg(F.hll_union_agg(_SK, True).alias(_SK))
     )
-    per_label = labelled.groupBy(S.QUERY).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(S.DISEASE).alias("_seed")
-    )
-    single = (
-        per_label.where(F.col("_n") == 1)
-        .join(seed_sketches.withColumnRenamed(S.DISEASE, "_seed"), "_seed")
-        .select(S.QUERY, F.hll_sketch_estimate(_SK).alias(S.RESULT))
-    )
-    pooled_labels = per_label.where(F.col("_n") > 1).select(S.QUERY)
+    one = names_one_pair(S.QUERY)
+    estimates = seed_sketches.select(S.DISEASE, F.hll_sketch_estimate(_SK).alias(S.RESULT))
+    single = salted_join(labelled.where(one), estimates, S.DISEASE, S.QUERY).select(S.QUERY, S.RESULT)
     pooled = (
-        labelled.join(pooled_labels, labelled[S.QUERY].eqNullSafe(pooled_labels[S.QUERY]), "left_semi")
+        labelled.where(~one)
         .join(seed_sketches, S.DISEASE)
         .groupBy(S.QUERY)
         .agg(F.hll_sketch_estimate(F.hll_union_agg(_SK, True)).alias(S.RESULT))

@@ -3,14 +3,14 @@
 ``start_query_counts``: associations and hierarchy are static, so every
 disease's count is computed once when the stream starts and written as a
 lookup table. The stream keeps, in its state store, the distinct
-``(Query, disease)`` pairs seen so far; each micro-batch records the new pairs
-and recomputes only the labels they touch. A label naming one disease reads
-the lookup; a label pooling several diseases (the null label) counts the
-union of their genes.
+``(Query, disease)`` pairs seen so far. A label that names one pair reads the
+lookup and nothing else; only labels that can pool several diseases (the null
+label, labels with ', ' inside an ID) are recorded in a member log, and a
+micro-batch that touches them recounts the union of their diseases' genes.
 
 ``start_evidence_counts``: requests and hierarchy are static. Every query
-label is routed to a counting key (its disease, or the label itself when it
-pools several diseases), and each related disease is routed to the keys it
+label is routed to a counting key (its disease when it names one pair, else
+the label itself), and each related disease is routed to the keys it
 feeds. Streaming evidence is joined to those routes and deduplicated on
 ``(key, gene)`` in the state store, so a repeated association row never
 raises a count; each micro-batch appends the new distinct genes per key, and
@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontology_analytics import schemas as S
-from ontology_analytics.functions.labels import query_label
+from ontology_analytics.functions.labels import names_one_pair, query_label
 from ontology_analytics.operators.contract import require_columns
 from ontology_analytics.operators.counting import reached_genes, seed_gene_counts
 from ontology_analytics.operators.neighborhood import reach, seeds_of
+from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.plans.counts import all_diseases
 from ontology_analytics.session import fresh_dir, shared_dir
 from ontology_analytics.sources.queries import valid_queries
@@ -79,25 +80,23 @@ def start_query_counts(
     results_log = f"{out_path}/results"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        append_epoch(batch, members_log, epoch_id)
-        touched = batch.select(S.QUERY).distinct()
-        members = _null_safe_semi(
-            read_log(spark, members_log, _MEMBER_SCHEMA).select(S.QUERY, S.DISEASE).distinct(), touched, S.QUERY
-        )
-        per_label = members.groupBy(S.QUERY).agg(F.count(F.lit(1)).alias("_n"), F.min(S.DISEASE).alias(S.DISEASE))
+        batch.persist()
+        one = names_one_pair(S.QUERY)
         lookup = spark.read.parquet(lookup_path)
-        single = per_label.where(F.col("_n") == 1).join(lookup, S.DISEASE).select(S.QUERY, S.RESULT)
+        single = salted_join(batch.where(one), lookup, S.DISEASE, S.QUERY).select(S.QUERY, S.RESULT)
         append_epoch(single, results_log, epoch_id)
-        pooled_labels = per_label.where(F.col("_n") > 1).select(S.QUERY)
-        if not pooled_labels.isEmpty():
-            pooled_members = _null_safe_semi(members, pooled_labels, S.QUERY)
-            reached = reached_genes(reach(seeds_of(pooled_members), hierarchy), associations)
-            pooled = (
-                pooled_members.join(reached, S.DISEASE)
-                .groupBy(S.QUERY)
-                .agg(F.count_distinct(S.GENE).alias(S.RESULT))
+        candidates = batch.where(~one)
+        if not candidates.isEmpty():
+            append_epoch(candidates, members_log, epoch_id)
+            members = _null_safe_semi(
+                read_log(spark, members_log, _MEMBER_SCHEMA).select(S.QUERY, S.DISEASE).distinct(),
+                candidates.select(S.QUERY).distinct(),
+                S.QUERY,
             )
+            reached = reached_genes(reach(seeds_of(members), hierarchy), associations)
+            pooled = members.join(reached, S.DISEASE).groupBy(S.QUERY).agg(F.count_distinct(S.GENE).alias(S.RESULT))
             append_epoch(pooled, results_log, epoch_id)
+        batch.unpersist()
 
     pairs = (
         valid_queries(requests)
@@ -125,17 +124,17 @@ def _routes(queries: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFr
     labelled = (
         queries.select(query_label().alias(S.QUERY), S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
     )
-    per_label = labelled.groupBy(S.QUERY).agg(F.count(F.lit(1)).alias("_n"), F.min(S.DISEASE).alias("_seed"))
-    label_keys = per_label.select(
-        S.QUERY,
-        F.when(F.col("_n") == 1, F.lit("disease")).otherwise(F.lit("label")).alias("key_kind"),
-        F.when(F.col("_n") == 1, F.col("_seed")).otherwise(F.col(S.QUERY)).alias("key_id"),
+    one = names_one_pair(S.QUERY)
+    label_keys = labelled.where(one).select(
+        S.QUERY, F.lit("disease").alias("key_kind"), F.col(S.DISEASE).alias("key_id")
+    ).unionByName(
+        labelled.where(~one).select(S.QUERY, F.lit("label").alias("key_kind"), F.col(S.QUERY).alias("key_id")).distinct()
     )
-    single_seeds = label_keys.where(F.col("key_kind") == "disease").select(F.col("key_id").alias(S.DISEASE)).distinct()
+    single_seeds = labelled.where(one).select(S.DISEASE).distinct()
     single_routes = reach(single_seeds, hierarchy).select(
         S.RELATED, F.lit("disease").alias("key_kind"), F.col(S.DISEASE).alias("key_id")
     )
-    pooled = _null_safe_semi(labelled, label_keys.where(F.col("key_kind") == "label"), S.QUERY)
+    pooled = labelled.where(~one)
     pooled_routes = (
         pooled.join(reach(seeds_of(pooled), hierarchy), S.DISEASE)
         .select(S.RELATED, F.lit("label").alias("key_kind"), F.col(S.QUERY).alias("key_id"))

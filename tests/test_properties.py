@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 from ontology_analytics.plans import counts as C
 from ontology_analytics.sources.queries import queries_from_list
 
-DISEASES = st.sampled_from(["A", "B", "C", "D", "E", "a", " A"])
+# IDs with ', ' inside make different pairs share a label: ('g1', 'A, B') and
+# ('g1, A', 'B') are both '(g1, A, B)' and must pool.
+DISEASES = st.sampled_from(["A", "B", "C", "D", "E", "a", " A", "A, B"])
 MAYBE_DISEASE = st.one_of(st.none(), DISEASES)
-GENES = st.one_of(st.none(), st.sampled_from(["g1", "g2", "g3", "g4"]))
+GENES = st.one_of(st.none(), st.sampled_from(["g1", "g2", "g3", "g4", "g1, A"]))
 
 tables = st.tuples(
     st.lists(st.tuples(GENES, MAYBE_DISEASE), max_size=12),
@@ -41,7 +43,7 @@ def brute_force(associations, edges, queries):
     return result
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=tables)
 def test_counts_equal_brute_force(spark, data):
     associations, edges, queries = data
