@@ -32,7 +32,7 @@ from ontology_analytics.sources.tables import (
     read_query_pairs_table,
     read_table,
 )
-from ontology_analytics.functions.labels import query_label
+from ontology_analytics.functions.labels import names_one_pair, query_label
 
 # Evidence score at or above which an association counts as strong.
 DEFAULT_MIN_SCORE = 0.5
@@ -140,13 +140,19 @@ def labelled_association_counts(
     labelled = queries.select(query_label().alias(S.QUERY), S.GENE, S.DISEASE)
     reached = disease_gene_reach(queries, associations, hierarchy)
     counts = grouped_counts(labelled, reached, [S.QUERY])
-    # Each non-null label names exactly one (gene, disease) pair unless IDs
-    # themselves contain ', '; the smallest pair is taken for such collisions.
+    # A label that names one pair carries its gene and disease; for the rare
+    # labels built from several pairs (', ' inside an ID) the smallest is used.
+    one = names_one_pair(S.QUERY)
     names = (
-        labelled.where(F.col(S.QUERY).isNotNull())
-        .groupBy(S.QUERY)
-        .agg(F.min(F.struct(S.GENE, S.DISEASE)).alias("pair"))
-        .select(S.QUERY, F.col("pair.gene_id").alias(S.GENE), F.col("pair.disease_id").alias(S.DISEASE))
+        labelled.where(one)
+        .select(S.QUERY, S.GENE, S.DISEASE)
+        .distinct()
+        .unionByName(
+            labelled.where(~one & F.col(S.QUERY).isNotNull())
+            .groupBy(S.QUERY)
+            .agg(F.min(F.struct(S.GENE, S.DISEASE)).alias("pair"))
+            .select(S.QUERY, F.col("pair.gene_id").alias(S.GENE), F.col("pair.disease_id").alias(S.DISEASE))
+        )
     )
     gl = gene_labels.select(S.GENE, F.col(S.LABEL).alias("gene_label"))
     dl = disease_labels.select(S.DISEASE, F.col(S.LABEL).alias("disease_label"))
