@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "parent_diseases": neighborhoods.parent_diseases_job,
     "related_genes": neighborhoods.related_genes_job,
     "query_evidence": neighborhoods.query_evidence_job,
+    "gene_query_reach": neighborhoods.gene_query_reach_job,
     "neighborhood_sizes": neighborhoods.neighborhood_sizes_job,
     "query_pair_support": neighborhoods.query_pair_support_job,
     "disease_adjacency": neighborhoods.disease_adjacency_job,
