@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
 from ontology_analytics.functions.labels import names_one_pair
-from ontology_analytics.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_KEYS, salted_join
+from ontology_analytics.operators.skew import DEFAULT_HOT_KEYS, salted_join
 
 _N_SEEDS = "__n_seeds"
 _SEED = "__seed"
@@ -49,7 +49,7 @@ def reached_genes(
     associations: DataFrame,
     *,
     hot_keys: int = DEFAULT_HOT_KEYS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Distinct ``disease_id, gene_id``: genes on any disease related to each seed.
 

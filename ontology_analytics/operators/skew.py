@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_KEYS = 32
+# Fewest salt buckets per hot key; larger clusters get one bucket per 16
+# shuffle partitions, so a hot key spreads over a share of the cluster that
+# grows with it.
 DEFAULT_BUCKETS = 16
+PARTITIONS_PER_BUCKET = 16
 
 _SALT = "__salt"
 _HOT = "__hot"
@@ -40,6 +44,12 @@ def top_keys(df: DataFrame, key: str, k: int) -> DataFrame:
     )
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Salt buckets for the session: at least 16, one per 16 shuffle partitions."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(DEFAULT_BUCKETS, partitions // PARTITIONS_PER_BUCKET)
+
+
 def salted_join(
     large: DataFrame,
     small: DataFrame,
@@ -49,7 +59,7 @@ def salted_join(
     how: str = "inner",
     distinct: bool = False,
     hot_keys: int = DEFAULT_HOT_KEYS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Equi-join of ``large`` and ``small`` on ``key``, salted on hot keys.
 
@@ -62,6 +72,8 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    if buckets is None:
+        buckets = default_buckets(large)
     hot = F.broadcast(top_keys(large, key, hot_keys))
     large_salted = large.join(hot, key, "left").withColumn(
         _SALT,

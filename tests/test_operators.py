@@ -59,3 +59,16 @@ def test_neighborhood_keeps_self_for_unknown_seed(spark):
     seeds = spark.createDataFrame([("p",), ("zz",), (None,)], "disease_id string")
     got = as_bag(rows_of(neighborhood(seeds, h)))
     assert got == as_bag([("p", "p", "self"), ("p", "c", "child"), ("zz", "zz", "self")])
+
+
+def test_salt_buckets_follow_shuffle_partitions(spark, skewed):
+    from ontology_analytics.operators.skew import default_buckets
+
+    large, _ = skewed
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert default_buckets(large) == 16
+        spark.conf.set("spark.sql.shuffle.partitions", "4000")
+        assert default_buckets(large) == 250
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
