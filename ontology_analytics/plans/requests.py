@@ -30,16 +30,15 @@ def query_labels(requests: DataFrame) -> DataFrame:
 
 
 def _per_request(requests: DataFrame) -> DataFrame:
-    """One row per request_id with the number of delivered copies."""
+    """One row per request_id with the number of delivered copies.
+
+    Redelivered copies are identical in every column, so grouping by all four
+    gives one group per request as a hash aggregation with a map-side combine.
+    """
     is_pair = F.col(S.PAIR).isNotNull() & (F.size(F.col(S.PAIR)) == 2)
     return (
-        requests.groupBy(S.REQUEST)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.any_value(S.BATCH).alias(S.BATCH),
-            F.any_value(S.SUBMITTED).alias(S.SUBMITTED),
-            F.any_value(S.PAIR).alias(S.PAIR),
-        )
+        requests.groupBy(S.REQUEST, S.BATCH, S.SUBMITTED, S.PAIR)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("valid", F.coalesce(is_pair, F.lit(False)))
         .withColumn(S.GENE, F.when(F.col("valid"), F.get(F.col(S.PAIR), 0)))
         .withColumn(S.DISEASE, F.when(F.col("valid"), F.get(F.col(S.PAIR), 1)))
