@@ -97,9 +97,10 @@ def batch_association_counts(queries: DataFrame, associations: DataFrame, hierar
 def request_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """``request_id, batch_id, Query, Result`` with each request's own disease count.
 
-    Redelivered copies of a request collapse to one row; requests never pool.
+    Redelivered copies of a request are identical, so ``distinct`` collapses
+    them with a hash aggregation; requests never pool.
     """
-    requests = queries.select(S.REQUEST, S.BATCH, S.GENE, S.DISEASE).dropDuplicates([S.REQUEST])
+    requests = queries.select(S.REQUEST, S.BATCH, S.GENE, S.DISEASE).distinct()
     counts = seed_gene_counts(disease_gene_reach(queries, associations, hierarchy))
     return salted_join(requests.where(F.col(S.DISEASE).isNotNull()), counts, S.DISEASE, S.REQUEST).select(
         S.REQUEST, S.BATCH, query_label().alias(S.QUERY), S.RESULT
