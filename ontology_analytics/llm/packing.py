@@ -8,30 +8,60 @@ over the free places, so that only the last sequence of a group needs padding.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 # Tokens of documents that are packed together, and texts encoded at a time.
-GROUP_TOKENS = 4 << 20
-TEXTS_AT_ONCE = 500
+GROUP_TOKENS = 2 << 20
+TEXTS_AT_ONCE = 200
 LINEAR, QUADRATIC = 1.0, 1.0 / 1024
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 # The characters that the split pattern of byte-level tokenizers counts as white space.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
+# How such tokenizers split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """The byte strings and ids of a byte-level tokenizer file, without special tokens.
+
+    Vocabularies of this kind write printable Latin-1 bytes as themselves and the
+    others as the characters from 256 on. Their ids must follow the order of merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+    special = {x["content"] for x in tokenizer["added_tokens"]}
+    vocabulary = tokenizer["model"]["vocab"]
+    merged = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in tokenizer["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids of {path} do not follow its merges")
+    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+
+
+def _words(text: str) -> list[str]:
+    """Parts of a text that are encoded independently of each other."""
+    if "  " in text or "\0" in text or text.endswith(" "):
+        return _WORDS.findall(text)
+    return text.replace(" ", "\0 ").split("\0")  # without runs of spaces, every space opens a part
+
+
 class WordEncoder:
     """Token ids of texts under a byte-level tokenizer, as little-endian unsigned 32-bit numbers.
 
@@ -40,17 +70,15 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=byte_ranks(path), special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        split = [_WORDS.findall(x) for x in texts]
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        split = [_words(x) for x in texts]
+        for word in set().union(*split).difference(self.known):
+            self.known[word] = np.array(self.encoding.encode_ordinary(word), dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
