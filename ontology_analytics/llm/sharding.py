@@ -8,7 +8,7 @@ is or moves to the new shard.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +36,9 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
 def shard_of(key: str, shards: int) -> Column:
     """The shard of a bigint column; a null key counts as 0."""
 
-    @F.pandas_udf("int")
-    def shard(keys: pd.Series) -> pd.Series:
-        return pd.Series(jump_hash(keys.fillna(0).to_numpy(np.int64).view(np.uint64), shards))
+    @F.arrow_udf("int")
+    def shard(keys: pa.Array) -> pa.Array:
+        return pa.array(jump_hash(keys.to_numpy(zero_copy_only=False).view(np.uint64), shards), pa.int32())
 
     return shard(F.coalesce(F.col(key), F.lit(0)).cast("bigint"))
 
