@@ -26,6 +26,7 @@ CACHED_WORDS = 250_000
 
 # The characters that the split pattern of byte-level tokenizers counts as white space.
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LOOSE_SPACE = re.compile(f" (?![^{_BLANK}])")
 _WORDS = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
 # How such tokenizers split a text before they merge bytes.
@@ -57,9 +58,9 @@ def byte_ranks(path: str) -> dict[bytes, int]:
 
 def _words(text: str) -> list[str]:
     """Parts of a text that are encoded independently of each other."""
-    if "  " in text or "\0" in text or text.endswith(" "):
+    if "\0" in text or _LOOSE_SPACE.search(text):
         return _WORDS.findall(text)
-    return text.replace(" ", "\0 ").split("\0")  # without runs of spaces, every space opens a part
+    return text.replace(" ", "\0 ").split("\0")  # every space stands before a word and opens a part
 
 
 class WordEncoder:
