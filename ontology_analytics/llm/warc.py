@@ -58,7 +58,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """Write one WARC record for each row of ``page_id, url, html, digest, refers_to``.
 
     A row without ``refers_to`` is a response with its HTTP head and payload, any
-    other a revisit without payload. ``path`` must not exist yet.
+    other a revisit without payload. Files are compressed with gzip. ``path`` must not
+    exist yet.
     """
     revisit = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, F.lit("")).otherwise(F.col("html")))
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     )
     pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    ).option("compression", "gzip").text(path)
 
 
 def _fields(stream: BinaryIO) -> tuple[dict[str, str], int]:
