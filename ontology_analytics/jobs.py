@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "association_counts": counts.association_counts_job,
     "batch_association_counts": counts.batch_association_counts_job,
     "scored_association_counts": counts.scored_association_counts_job,
+    "association_counts_by_source": counts.association_counts_by_source_job,
     "distinct_gene_count": counts.distinct_gene_count_job,
     "order_results": counts.order_results_job,
     "request_counts": counts.request_counts_job,

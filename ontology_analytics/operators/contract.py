@@ -6,9 +6,10 @@ costs the same for a ten-row table and a ten-terabyte one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class SchemaViolation(ValueError):
@@ -47,4 +48,19 @@ def require_columns(df: DataFrame, required: Iterable[tuple[str, str]]) -> DataF
     problems = schema_violations(df, required)
     if problems:
         raise SchemaViolation(problems)
-    return df.select(*[df[name] for name, _ in required])
+    # By position, because column references would not tell names apart by case alone.
+    position = {name: i for i, name in reversed(list(enumerate(df.columns)))}
+    numbered = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return numbered.select(*[F.col(f"_{position[name]}").alias(name) for name, _ in required])
+
+
+def require_tables(tables: Mapping[str, tuple[DataFrame, Iterable[tuple[str, str]]]]) -> list[DataFrame]:
+    """Apply :func:`require_columns` to several named tables, in order.
+
+    One :class:`SchemaViolation` names every violation of every table.
+    """
+    checked = {name: (df, list(required)) for name, (df, required) in tables.items()}
+    problems = [f"{name}: {x}" for name, (df, required) in checked.items() for x in schema_violations(df, required)]
+    if problems:
+        raise SchemaViolation(problems)
+    return [require_columns(df, required) for df, required in checked.values()]

@@ -12,12 +12,14 @@ folder and are what the command line and schedulers call.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
 from ontology_analytics.functions.labels import names_one_pair, query_label
-from ontology_analytics.operators.contract import require_columns
+from ontology_analytics.operators.contract import require_columns, require_tables
 from ontology_analytics.operators.counting import (
     grouped_counts,
     order_results,
@@ -34,15 +36,21 @@ from ontology_analytics.sources.tables import (
     read_table,
 )
 
+# Evidence sources that users trust most.
+TRUSTED_SOURCES = ("curated_panel", "assoc_study", "rare_variant")
+
 # Evidence score at or above which an association counts as strong.
 DEFAULT_MIN_SCORE = 0.5
 
 
 def _inputs(associations: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        require_columns(associations, S.ASSOCIATIONS_REQUIRED),
-        require_columns(hierarchy, S.HIERARCHY_REQUIRED),
+    associations, hierarchy = require_tables(
+        {
+            S.ASSOCIATIONS_TABLE: (associations, S.ASSOCIATIONS_REQUIRED),
+            S.HIERARCHY_TABLE: (hierarchy, S.HIERARCHY_REQUIRED),
+        }
     )
+    return associations, hierarchy
 
 
 def disease_gene_reach(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -75,6 +83,18 @@ def scored_association_counts(
     return association_counts(queries, strong, hierarchy)
 
 
+def association_counts_by_source(
+    queries: DataFrame, associations: DataFrame, hierarchy: DataFrame, sources: Sequence[str] = TRUSTED_SOURCES
+) -> DataFrame:
+    """Association counts over evidence whose ``datasource`` is one of ``sources`` exactly.
+
+    The filter reaches the parquet scan. Without any source there are no rows; one
+    more source never lowers a count.
+    """
+    require_columns(associations, S.ASSOCIATIONS_REQUIRED + [(S.DATASOURCE, "string")])
+    return association_counts(queries, associations.where(F.col(S.DATASOURCE).isin(list(sources))), hierarchy)
+
+
 def distinct_gene_count(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """``Query, Result``: distinct non-null genes per label, before any ordering."""
     labelled = queries.select(query_label().alias(S.QUERY), S.DISEASE)
@@ -207,10 +227,21 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 def single_query_count(
     associations: DataFrame, hierarchy: DataFrame, gene: str | None, disease: str | None
 ) -> DataFrame:
-    """At most one row ``Query, Result`` for one query given as parameters."""
-    spark = associations.sparkSession
-    query = spark.createDataFrame([(gene, disease)], f"{S.GENE} string, {S.DISEASE} string")
-    return association_counts(query, associations, hierarchy)
+    """At most one row ``Query, Result`` for one query given as parameters.
+
+    Evidence is cut to the diseases related to the queried one before anything is
+    shuffled, so the cost follows that neighbourhood and not the whole table.
+    """
+    associations, hierarchy = _inputs(associations, hierarchy)
+    seed = associations.sparkSession.createDataFrame([(disease,)], f"{S.DISEASE} string")
+    related = reach(seeds_of(seed), hierarchy).select(F.col(S.RELATED).alias(S.DISEASE))
+    label = None if gene is None or disease is None else f"({gene}, {disease})"
+    return (
+        associations.join(related, S.DISEASE, "left_semi")
+        .agg(F.count(F.lit(1)).alias("evidence"), F.count_distinct(S.GENE).alias(S.RESULT))
+        .where("evidence > 0")
+        .select(F.lit(label).cast("string").alias(S.QUERY), S.RESULT)
+    )
 
 
 # ---------------------------------------------------------------- jobs
@@ -235,6 +266,12 @@ def scored_association_counts_job(spark: SparkSession, tables_dir: str) -> DataF
     return scored_association_counts(queries, read_table(spark, tables_dir, S.ASSOCIATIONS_TABLE), hierarchy)
 
 
+def association_counts_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts for every valid request over evidence of the trusted sources."""
+    queries, _, hierarchy = _job_inputs(spark, tables_dir)
+    return association_counts_by_source(queries, read_table(spark, tables_dir, S.ASSOCIATIONS_TABLE), hierarchy)
+
+
 def distinct_gene_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unordered distinct-gene counts per label of ``query_pairs``."""
     return distinct_gene_count(*_job_inputs(spark, tables_dir))
@@ -319,6 +356,14 @@ GROUP BY q.Query
 ORDER BY Result DESC, Query ASC NULLS FIRST
 """
 
+ASSOCIATION_COUNTS_BY_SOURCE_SQL = QUERIES_CTE + """
+SELECT q.Query, count(DISTINCT a.gene_id) AS Result
+FROM q JOIN rel ON rel.d = q.disease_id JOIN associations a ON a.disease_id = rel.r
+WHERE a.datasource IN ('curated_panel', 'assoc_study', 'rare_variant')
+GROUP BY q.Query
+ORDER BY Result DESC, Query ASC NULLS FIRST
+"""
+
 DISTINCT_GENE_COUNT_SQL = QUERIES_CTE + """
 SELECT q.Query, count(DISTINCT a.gene_id) AS Result
 FROM q JOIN rel ON rel.d = q.disease_id JOIN associations a ON a.disease_id = rel.r

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ontology_analytics import schemas as S
 from ontology_analytics.operators.contract import require_columns
 from ontology_analytics.plans.counts import association_counts
-from ontology_analytics.sources.csv import read_associations_csv, read_hierarchy_csv
+from ontology_analytics.sources.csv import read_csv_strings
 from ontology_analytics.sources.queries import queries_from_list
 from ontology_analytics.sources.tables import read_table
 
@@ -50,17 +50,19 @@ def counts_from_paths(
     associations_path: str,
     hierarchy_path: str,
 ) -> DataFrame:
-    """Association counts from an association CSV, a hierarchy CSV and a batch of queries."""
-    hierarchy = read_hierarchy_csv(spark, hierarchy_path)
-    associations = read_associations_csv(spark, associations_path)
+    """Association counts from an association CSV, a hierarchy CSV and a batch of queries.
+
+    One error names every missing column of both files.
+    """
+    hierarchy = read_csv_strings(spark, hierarchy_path)
+    associations = read_csv_strings(spark, associations_path)
     return association_counts(query_table(spark, queries), associations, hierarchy)
 
 
 def counts_from_config(spark: SparkSession, queries: QueryInput, config: Mapping[str, str]) -> DataFrame:
     """Like :func:`counts_from_paths`, with both paths taken from a mapping.
 
-    The hierarchy is read and checked first, then the associations. A missing
-    key raises ``KeyError`` naming it before anything is read.
+    A missing key raises ``KeyError`` naming it before anything is read.
     """
     for key in (HIERARCHY_KEY, ASSOCIATIONS_KEY):
         if key not in config:

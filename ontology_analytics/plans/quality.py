@@ -31,8 +31,8 @@ def association_profile(associations: DataFrame) -> DataFrame:
     rows = _row_counts(associations)
     both = F.col(S.GENE).isNotNull() & F.col(S.DISEASE).isNotNull()
     return rows.agg(
-        F.sum(_N).cast("bigint").alias("rows"),
-        (F.sum(_N) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        F.coalesce(F.sum(_N), F.lit(0)).cast("bigint").alias("rows"),
+        (F.coalesce(F.sum(_N), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         F.coalesce(F.sum(F.when(F.col(S.GENE).isNull(), F.col(_N))), F.lit(0)).cast("bigint").alias("null_gene_rows"),
         F.coalesce(F.sum(F.when(F.col(S.DISEASE).isNull(), F.col(_N))), F.lit(0)).cast("bigint").alias("null_disease_rows"),
         F.count_distinct(F.when(both, F.struct(S.GENE, S.DISEASE))).alias("distinct_pairs"),

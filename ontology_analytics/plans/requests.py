@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
 from ontology_analytics.operators.contract import require_columns
-from ontology_analytics.operators.counting import reached_genes, seed_gene_counts
 from ontology_analytics.operators.neighborhood import reach, seeds_of
 from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.plans.counts import all_diseases
@@ -65,7 +64,7 @@ def query_profile(requests: DataFrame) -> DataFrame:
     per_request = _per_request(requests)
     valid = F.col("valid")
     return per_request.agg(
-        F.sum("copies").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct(S.BATCH).alias("batches"),
         F.count(F.when(~valid, True)).alias("bad_shape"),
@@ -79,13 +78,21 @@ def query_profile(requests: DataFrame) -> DataFrame:
 
 
 def batch_summary(requests: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Per batch: distinct requests, valid ones, answered ones, first and last time."""
+    """Per batch: distinct requests, valid ones, answered ones, first and last time.
+
+    Whether a disease gets an answer depends only on which diseases have evidence,
+    so genes are never read.
+    """
     associations = require_columns(associations, S.ASSOCIATIONS_REQUIRED)
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
     per_request = _per_request(requests)
-    answered = seed_gene_counts(
-        reached_genes(reach(seeds_of(per_request.where(F.col("valid"))), hierarchy), associations)
-    ).select(S.DISEASE, F.lit(True).alias("answered"))
+    with_evidence = associations.select(F.col(S.DISEASE).alias(S.RELATED)).distinct()
+    answered = (
+        reach(seeds_of(per_request.where(F.col("valid"))), hierarchy)
+        .join(with_evidence, S.RELATED, "left_semi")
+        .select(S.DISEASE, F.lit(True).alias("answered"))
+        .distinct()
+    )
     return (
         salted_join(per_request, answered, S.DISEASE, S.REQUEST, how="left")
         .groupBy(S.BATCH)

@@ -34,8 +34,20 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with every column read as a string."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """A CSV file or folder with every column read as a string, named as in the header.
+
+    Spark would rename or mix up headers that differ only by case. So the names come
+    from a case-sensitive look at the header, and the values are read by position.
+    """
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        names = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path).columns
+    finally:
+        spark.conf.set(setting, before)
+    by_position = ", ".join(f"_{i} string" for i in range(len(names)))
+    return spark.read.options(**CSV_OPTIONS).schema(by_position).csv(path).toDF(*names)
 
 
 def read_associations_csv(spark: SparkSession, path: str) -> DataFrame:

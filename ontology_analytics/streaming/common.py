@@ -11,8 +11,8 @@ partitioned by key like any aggregation.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +36,45 @@ def stream_table(
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    source = path if os.path.isdir(path) else f"{path[:-1]}[{path[-1]}]"
+    source = path if _store(spark, path).getFileStatus(_hadoop_path(spark, path)).isDirectory() else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
-def append_epoch(df: DataFrame, log_path: str, epoch_id: int) -> None:
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _store(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def published_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The completely written table ``name`` of ``folder``, or None.
+
+    Each attempt to write it has a folder of its own, and only a finished one holds
+    Spark's success marker, so what a stopped attempt left behind is never read.
+    """
+    pattern = _hadoop_path(spark, f"{folder}/{name}-*/_SUCCESS")
+    done = sorted(str(x.getPath().getParent()) for x in _store(spark, folder).globStatus(pattern) or [])
+    return spark.read.parquet(done[0]) if done else None
+
+
+def publish_once(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` of ``folder``, built and written first if no attempt has finished."""
+    table = published_table(spark, folder, name)
+    if table is None:
+        build().write.parquet(f"{folder}/{name}-{uuid.uuid4().hex}")
+        table = published_table(spark, folder, name)
+    return table
+
+
+def append_epoch(df: DataFrame, log_path: str, epoch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` tagged with ``epoch_id`` to the log at ``log_path``."""
-    df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(log_path)
+    tagged = df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+    tagged.write.mode("append").partitionBy(*partition_by).parquet(log_path)
 
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:

@@ -41,6 +41,8 @@ from ontology_analytics.streaming.common import (
     EPOCH,
     append_epoch,
     latest_by_key,
+    publish_once,
+    published_table,
     read_log,
     run_to_completion,
     stream_table,
@@ -73,16 +75,19 @@ def start_query_counts(
     spark = requests.sparkSession
     associations = require_columns(associations, S.ASSOCIATIONS_REQUIRED)
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
-    lookup_path = f"{out_path}/lookup"
-    if not _exists(spark, lookup_path):
-        disease_count_lookup(associations, hierarchy).write.mode("errorifexists").parquet(lookup_path)
+    lookup = publish_once(spark, out_path, "lookup", lambda: disease_count_lookup(associations, hierarchy))
     members_log = f"{out_path}/members"
     results_log = f"{out_path}/results"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
+        try:
+            answer(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def answer(batch: DataFrame, epoch_id: int) -> None:
         one = names_one_pair(S.QUERY)
-        lookup = spark.read.parquet(lookup_path)
         single = salted_join(batch.where(one), lookup, S.DISEASE, S.QUERY).select(S.QUERY, S.RESULT)
         append_epoch(single, results_log, epoch_id)
         candidates = batch.where(~one)
@@ -96,7 +101,6 @@ def start_query_counts(
             reached = reached_genes(reach(seeds_of(members), hierarchy), associations)
             pooled = members.join(reached, S.DISEASE).groupBy(S.QUERY).agg(F.count_distinct(S.GENE).alias(S.RESULT))
             append_epoch(pooled, results_log, epoch_id)
-        batch.unpersist()
 
     pairs = (
         valid_queries(requests)
@@ -153,13 +157,9 @@ def start_evidence_counts(
     """Start the stream that keeps ``Query, Result`` current as evidence arrives."""
     spark = associations.sparkSession
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
-    keys_path = f"{out_path}/label_keys"
-    routes_path = f"{out_path}/routes"
-    if not _exists(spark, routes_path):
-        label_keys, routes = _routes(queries, hierarchy)
-        label_keys.write.mode("errorifexists").parquet(keys_path)
-        routes.write.mode("errorifexists").parquet(routes_path)
-    routes = spark.read.parquet(routes_path)
+    label_keys, routes = _routes(queries, hierarchy)
+    publish_once(spark, out_path, "label_keys", lambda: label_keys)
+    routes = publish_once(spark, out_path, "routes", lambda routes=routes: routes)
     increments_log = f"{out_path}/increments"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -187,18 +187,11 @@ def read_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
     log = read_log(spark, f"{out_path}/increments", "key_kind string, key_id string, new_genes bigint")
     per_epoch = log.groupBy("key_kind", "key_id", EPOCH).agg(F.max("new_genes").alias("new_genes"))
     totals = per_epoch.groupBy("key_kind", "key_id").agg(F.sum("new_genes").cast("bigint").alias(S.RESULT))
-    keys = spark.read.parquet(f"{out_path}/label_keys")
+    keys = published_table(spark, out_path, "label_keys")
     on = (keys["key_kind"] == totals["key_kind"]) & keys["key_id"].eqNullSafe(totals["key_id"])
     return keys.join(totals, on).select(keys[S.QUERY], totals[S.RESULT])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # ---------------------------------------------------------------- jobs
 
 

@@ -1,52 +1,81 @@
 """Streaming jobs over the query requests: redelivery removal and hourly volume.
 
-Requests may arrive up to 72 hours late and may be redelivered. Both jobs
-deduplicate by ``request_id`` inside an event-time watermark a little wider
-than 72 hours, so the deduplication state only holds the requests of that
-window instead of every request ever seen.
+Requests may arrive late by any time and may be redelivered at any time, so no
+watermark is used: it would drop late rows. Instead each micro-batch is compared
+with the requests already written for the days it touches, and only new ones are
+appended. The table on disk takes the place of state in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontology_analytics import schemas as S
 from ontology_analytics.session import fresh_dir
-from ontology_analytics.streaming.common import (
-    append_epoch,
-    latest_by_key,
-    read_log,
-    run_to_completion,
-    stream_table,
-)
-
-# Rows up to 72 hours older than the newest row seen are still accepted.
-LATENESS = "73 hours"
+from ontology_analytics.streaming.common import EPOCH, append_epoch, read_log, run_to_completion, stream_table
 
-
-def deduplicated_requests(requests: DataFrame) -> DataFrame:
-    """The stream of requests with redelivered copies removed (first copy kept, columns unchanged)."""
-    return requests.withWatermark(S.SUBMITTED, LATENESS).dropDuplicatesWithinWatermark([S.REQUEST])
+DAY = "day"
+_REQUEST_SCHEMA = (
+    f"{S.REQUEST} bigint, {S.BATCH} bigint, {S.SUBMITTED} timestamp, {S.PAIR} array<string>, {DAY} date"
+)
 
 
-def start_request_dedup(requests: DataFrame, output_path: str, checkpoint_path: str, **trigger) -> StreamingQuery:
-    """Append one row per request to a parquet table, exactly once across restarts.
+def _new_requests(batch: DataFrame, output_path: str, epoch_id: int) -> DataFrame:
+    """One row for each request of the micro-batch that no earlier one has written.
 
-    The file sink's own commit log makes the append idempotent; the checkpoint
-    holds source offsets and deduplication state.
+    Rows of the same epoch are ignored: they come from an attempt that was stopped
+    before it was recorded, and writing them again is harmless.
     """
+    first = batch.dropDuplicates([S.REQUEST]).withColumn(DAY, F.to_date(S.SUBMITTED))
+    low, high = first.agg(F.min(DAY), F.max(DAY)).first()
+    known = (
+        read_log(batch.sparkSession, output_path, _REQUEST_SCHEMA)
+        .where((F.col(EPOCH) < epoch_id) & (F.col(DAY).between(low, high) | F.col(DAY).isNull()))
+        .select(S.REQUEST)
+    )
+    return first.join(known, S.REQUEST, "left_anti")
+
+
+def _start(
+    requests: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    trigger: dict,
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Append new requests to ``output_path``, after handing them to ``also``."""
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        new = _new_requests(batch, output_path, epoch_id).select(*requests.columns, DAY).persist()
+        try:
+            if also:
+                also(new, epoch_id)
+            append_epoch(new, output_path, epoch_id, partition_by=[DAY])
+        finally:
+            new.unpersist()
+
     return (
-        deduplicated_requests(requests)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        requests.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or {"availableNow": True}))
-        .start(output_path)
+        .start()
     )
 
 
+def start_request_dedup(requests: DataFrame, output_path: str, checkpoint_path: str, **trigger) -> StreamingQuery:
+    """Append each request once, in any split and order of the stream and across restarts."""
+    return _start(requests, output_path, checkpoint_path, trigger)
+
+
+def read_requests(spark: SparkSession, output_path: str) -> DataFrame:
+    """The distinct requests written so far, with the columns of the stream."""
+    return read_log(spark, output_path, _REQUEST_SCHEMA).drop(EPOCH, DAY)
+
+
 def _valid():
     return F.coalesce(F.col(S.PAIR).isNotNull() & (F.size(S.PAIR) == 2), F.lit(False))
 
@@ -54,38 +83,30 @@ def _valid():
 def start_query_volume(requests: DataFrame, log_path: str, checkpoint_path: str, **trigger) -> StreamingQuery:
     """Maintain per-hour request counts as requests stream in.
 
-    State is one running count per hour and distinct query pair (plus one
-    group per hour for malformed tuples), updated in place by the streaming
-    aggregation; each micro-batch appends the groups it changed to the log.
+    Each micro-batch appends, for its new requests, one count for every hour and
+    distinct query pair, with one group in each hour for malformed tuples.
     """
-    counted = (
-        deduplicated_requests(requests)
-        .select(
-            S.SUBMITTED,
+
+    def count(new: DataFrame, epoch_id: int) -> None:
+        groups = new.select(
+            F.date_trunc("hour", S.SUBMITTED).alias("hour_start"),
             _valid().alias("valid"),
             F.when(_valid(), F.get(F.col(S.PAIR), 0)).alias(S.GENE),
             F.when(_valid(), F.get(F.col(S.PAIR), 1)).alias(S.DISEASE),
-        )
-        .groupBy(F.window(S.SUBMITTED, "1 hour").start.alias("hour_start"), "valid", S.GENE, S.DISEASE)
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
-    return (
-        counted.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch_id: append_epoch(batch, log_path, epoch_id))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+        ).groupBy("hour_start", "valid", S.GENE, S.DISEASE)
+        append_epoch(groups.agg(F.count(F.lit(1)).alias("requests")), f"{log_path}/volume", epoch_id)
+
+    return _start(requests, f"{log_path}/requests", checkpoint_path, trigger, count)
 
 
 def read_query_volume(spark: SparkSession, log_path: str) -> DataFrame:
     """``hour_start, requests, valid_queries, distinct_pairs`` from the volume log."""
     log = read_log(
         spark,
-        log_path,
+        f"{log_path}/volume",
         f"hour_start timestamp, valid boolean, {S.GENE} string, {S.DISEASE} string, requests bigint",
     )
-    groups = latest_by_key(log, ["hour_start", "valid", S.GENE, S.DISEASE], ["requests"])
+    groups = log.groupBy("hour_start", "valid", S.GENE, S.DISEASE).agg(F.sum("requests").alias("requests"))
     return groups.groupBy("hour_start").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.col("requests"))), F.lit(0)).cast("bigint").alias("valid_queries"),
@@ -102,7 +123,7 @@ def request_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_completion(
         start_request_dedup(stream_table(spark, tables_dir, S.QUERY_PAIRS_TABLE), f"{run}/requests", f"{run}/checkpoint")
     )
-    return spark.read.parquet(f"{run}/requests")
+    return read_requests(spark, f"{run}/requests")
 
 
 def query_volume_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +15,7 @@ from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import read_associations_table, read_hierarchy_table, read_query_pairs_table
 from ontology_analytics.streaming import counts as SC
 from ontology_analytics.streaming import requests as SR
-from ontology_analytics.streaming.common import run_to_completion
+from ontology_analytics.streaming.common import publish_once, published_table, run_to_completion
 
 from .conftest import as_bag, rows_of
 
@@ -22,8 +23,9 @@ CHUNKS = 4
 
 
 def _chunk_files(table_file: str, folder: str) -> list[str]:
-    """Split a parquet table into contiguous chunks (submission order kept), one file each."""
+    """Split a parquet table into chunks of rows in random order, one file each."""
     table = pq.read_table(table_file)
+    table = table.take(np.random.default_rng(5).permutation(table.num_rows))
     size = -(-table.num_rows // CHUNKS)
     os.makedirs(folder)
     paths = []
@@ -57,12 +59,6 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-@pytest.fixture(scope="module")
-def ordered(data_root):
-    """Tables whose requests keep submission order up to 72 hours of lateness."""
-    return os.path.join(data_root, "sf0.01")
-
-
 def _run_in_two_starts(spark, start, folder, schema, chunks):
     _release(chunks[:2])
     run_to_completion(start(_stream(spark, folder, schema)))
@@ -93,21 +89,21 @@ def test_evidence_counts_survive_restart(spark, odd, run_dir):
     assert as_bag(rows_of(SC.read_evidence_counts(spark, out))) == as_bag(expected)
 
 
-def test_request_dedup_keeps_one_row_per_request(spark, ordered, run_dir):
+def test_request_dedup_keeps_one_row_per_request(spark, odd, run_dir):
     folder = os.path.join(run_dir, "requests")
-    chunks = _chunk_files(os.path.join(ordered, "query_pairs.parquet"), folder)
-    raw = read_query_pairs_table(spark, ordered)
+    chunks = _chunk_files(os.path.join(odd, "query_pairs.parquet"), folder)
+    raw = read_query_pairs_table(spark, odd)
     out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
     _run_in_two_starts(spark, lambda s: SR.start_request_dedup(s, out, ck), folder, raw.schema, chunks)
-    got = spark.read.parquet(out)
+    got = SR.read_requests(spark, out)
     assert got.count() == raw.select("request_id").distinct().count()
     assert as_bag(rows_of(got)) == as_bag(rows_of(raw.distinct()))
 
 
-def test_hourly_volume_survives_restart(spark, ordered, run_dir):
+def test_hourly_volume_survives_restart(spark, odd, run_dir):
     folder = os.path.join(run_dir, "requests")
-    chunks = _chunk_files(os.path.join(ordered, "query_pairs.parquet"), folder)
-    raw = read_query_pairs_table(spark, ordered)
+    chunks = _chunk_files(os.path.join(odd, "query_pairs.parquet"), folder)
+    raw = read_query_pairs_table(spark, odd)
     log, ck = os.path.join(run_dir, "log"), os.path.join(run_dir, "ck")
     _run_in_two_starts(spark, lambda s: SR.start_query_volume(s, log, ck), folder, raw.schema, chunks)
     got = SR.read_query_volume(spark, log)
@@ -115,3 +111,15 @@ def test_hourly_volume_survives_restart(spark, ordered, run_dir):
     profile = query_profile(raw).collect()[0]
     assert totals[0] == profile["requests"] and totals[1] == profile["valid"]
     assert got.count() == raw.selectExpr("date_trunc('hour', submitted_at)").distinct().count()
+
+
+def test_a_stopped_setup_is_written_again(spark, odd, run_dir):
+    out = os.path.join(run_dir, "out")
+    # Made for the test: what an attempt leaves behind that was stopped while writing.
+    unfinished = os.path.join(out, "lookup-0")
+    os.makedirs(unfinished)
+    spark.range(3).toPandas().to_parquet(os.path.join(unfinished, "part-0.parquet"))
+    assert published_table(spark, out, "lookup") is None
+    built = publish_once(spark, out, "lookup", lambda: spark.range(5))
+    assert built.count() == 5
+    assert publish_once(spark, out, "lookup", lambda: spark.range(9)).count() == 5
