@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontology_analytics.llm.components import connected_components
@@ -118,7 +118,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """``token, doc_id, n_shingles, signature, parity``: each document under the rarest of its shared tokens."""
+    """``token, doc_id``: each document under the rarest of the tokens that it shares."""
     tokens = signed.select("doc_id", F.explode("signature").alias("token"))
     shared = saved(tokens.groupBy("token").count().where("count > 1"), "token-counts")
     return (
@@ -126,26 +126,27 @@ def postings(signed: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
         .where(F.size("ranked") >= MIN_COLLISIONS)
-        .join(signed.select("doc_id", "n_shingles", "signature", "parity"), "doc_id")
-        .select(
-            F.explode(F.slice("ranked.token", 1, F.size("ranked") - (MIN_COLLISIONS - 1))).alias("token"),
-            "doc_id",
-            "n_shingles",
-            "signature",
-            "parity",
-        )
+        .select(F.explode(F.slice("ranked.token", 1, F.size("ranked") - (MIN_COLLISIONS - 1))).alias("token"), "doc_id")
     )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+    """The pairs ``a, b`` whose full shingle sets are similar enough.
+
+    Only the sets of documents in ``pairs`` take part in the joins.
+    """
+    pairs = saved(pairs, "candidates")
+    a, b = (
+        sets.join(pairs.select(F.col(end).alias("doc_id")), "doc_id", "left_semi").select(
+            F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}")
+        )
+        for end in ("a", "b")
+    )
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
     return (
-        pairs.join(b, "b")
-        .join(a, "a")
+        pairs.join(a, "a")
+        .join(b, "b")
         .withColumn("common", common)
         .where(100 * F.col("common") >= percent * union)
         .select("a", "b")
@@ -166,23 +167,48 @@ def _open_lists(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
     return saved(member.join(saved(spread.where("low != high").select("token"), "open-lists"), "token"), "open-postings")
 
 
-def _candidates(member: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` from one list, in different components, whose sizes and signatures allow a link."""
+def _may_link(percent: int) -> Column:
+    """Whether the sizes, signatures and sketches of ``x`` and ``y`` allow a link."""
     small, large = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
     collisions = F.size(F.array_intersect("x.signature", "y.signature"))
     apart = sum(
         F.bit_count(F.get("x.parity", i).bitwiseXOR(F.get("y.parity", i))) for i in range(PARITY_BITS // 64)
     )
+    return (
+        (100 * small >= percent * large)
+        & ((100 + percent) * apart <= (100 - percent) * (small + large))
+        & (collisions >= MIN_COLLISIONS)
+    )
+
+
+def _pairs_with_heads(member: DataFrame, head: Column, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of a document and the head of one of its lists, the one with the lowest ``head``."""
+    heads = saved(
+        member.groupBy("token").agg(F.min_by(F.struct("doc_id", "component"), head).alias("head")), "list-heads"
+    )
+    met = (
+        member.join(heads, "token")
+        .where(F.col("component") != F.col("head.component"))
+        .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
+        .distinct()
+    )
+    return (
+        met.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
+        .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+        .where(_may_link(percent))
+        .select("a", "b")
+    )
+
+
+def _pairs_in_lists(member: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one list in different components."""
+    member = saved(member.join(sketches, "doc_id"), "sketched-postings")
     return (
         member.alias("x")
-        .join(heads.alias("y"), F.col("x.token") == F.col("y.token"))
-        .where(
-            (F.col("x.component") != F.col("y.component"))
-            & (100 * small >= percent * large)
-            & ((100 + percent) * apart <= (100 - percent) * (small + large))
-            & (collisions >= MIN_COLLISIONS)
-        )
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .join(member.alias("y"), F.col("x.token") == F.col("y.token"))
+        .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")))
+        .where(_may_link(percent))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
     )
 
@@ -205,22 +231,25 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     unique = signed.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     posted = saved(postings(unique.dropDuplicates(["doc_id"])), "postings")
+    several = posted.select("doc_id").distinct()
+    sketches = saved(
+        unique.join(several, "doc_id", "left_semi")
+        .select("doc_id", "n_shingles", "signature", "parity")
+        .dropDuplicates(["doc_id"]),
+        "sketches",
+    )
     sets = saved(
-        shingle_sets(documents.join(posted.select("doc_id").distinct(), "doc_id", "left_semi"), width).dropDuplicates(
-            ["doc_id"]
-        ),
-        "shingle-sets",
+        shingle_sets(documents.join(several, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingle-sets"
     )
 
     links, groups = None, None
     for head in (F.col("doc_id"), F.xxhash64("token", "doc_id")):
         member = _open_lists(posted, groups)
-        heads = saved(member.groupBy("token").agg(F.min_by(F.struct(*member.columns), head).alias("head")), "list-heads")
-        found = saved(_confirmed(_candidates(member, heads.select("head.*"), percent), sets, percent), "links")
+        found = saved(_confirmed(_pairs_with_heads(member, head, sketches, percent), sets, percent), "links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
     member = _open_lists(posted, groups)
-    links = links.union(_confirmed(_candidates(member, member, percent), sets, percent))
+    links = links.union(_confirmed(_pairs_in_lists(member, sketches, percent), sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "first_id")
 
     found = saved(firsts.join(groups, "first_id", "left"), "set-groups").select(
