@@ -45,18 +45,26 @@ PARITY_BITS = 1024
 _SALTS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
-def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+def _shingles(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingle hashes of consecutive texts, block by block, and each text's first index."""
     for _, data, bounds in utf8_blocks(column):
-        hashes, first = shingle_hashes(*word_hashes(data, bounds), width)
-        for a, b in zip(first[:-1], first[1:]):
-            yield np.unique(hashes[a:b])
+        yield shingle_hashes(*word_hashes(data, bounds), width)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """One token for each coordinate: its number mixed with the smallest salted hash."""
-    lowest = np.array([((shingles ^ salt) * (salt | np.uint64(1))).min() for salt in _SALTS])
-    return mix(lowest ^ _SALTS)
+def _sets(hashes: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text of a block."""
+    return (np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:]))
+
+
+def _signatures(hashes: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text of a block one token per coordinate: its number mixed with the smallest salted hash."""
+    filled = np.diff(first) > 0
+    lowest = np.empty((np.count_nonzero(filled), COORDINATES), np.uint64)
+    if len(lowest):
+        for k, salt in enumerate(_SALTS):
+            lowest[:, k] = np.minimum.reduceat((hashes ^ salt) * (salt | np.uint64(1)), first[:-1][filled])
+    tokens = iter(mix(lowest ^ _SALTS))
+    return (next(tokens) if some else np.zeros(0, np.uint64) for some in filled)
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
@@ -81,12 +89,13 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, checks, tokens, sketches = [], [], [], [], []
-            for x in _sets(batch.column(1), width):
-                counts.append(len(x))
-                keys.append(int(mix(x).sum().view(np.int64)) if len(x) else None)
-                checks.append(int(np.bitwise_xor.reduce(mix(~x)).view(np.int64)) if len(x) else None)
-                tokens.append(_signature(x) if len(x) else x)
-                sketches.append(_parity(x))
+            for block in _shingles(batch.column(1), width):
+                tokens.extend(_signatures(*block))
+                for x in _sets(*block):
+                    counts.append(len(x))
+                    keys.append(int(mix(x).sum().view(np.int64)) if len(x) else None)
+                    checks.append(int(np.bitwise_xor.reduce(mix(~x)).view(np.int64)) if len(x) else None)
+                    sketches.append(_parity(x))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -111,7 +120,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _lists(list(_sets(batch.column(1), width)))
+            sets = _lists([x for block in _shingles(batch.column(1), width) for x in _sets(*block)])
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["doc_id", "shingles"])
 
     return documents.select("doc_id", "text").mapInArrow(collect, "doc_id bigint, shingles array<bigint>")
