@@ -26,10 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share, and documents of which nothing is left."""
-    cleaned = drop_common_lines(docs, min_documents=10)
-    emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
-    return cleaned.where(~emptied).withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    """Drop lines that ten or more documents share; texts made up mostly of such lines stay whole.
+
+    Those are copies of each other as a rule, of which the next stage keeps one.
+    """
+    cleaned = drop_common_lines(docs, min_documents=10, spare_copies=True)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

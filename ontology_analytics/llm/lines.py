@@ -18,7 +18,9 @@ def line_key(line: Column) -> Column:
     return F.when(only_ascii, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
-def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
+def drop_common_lines(
+    documents: DataFrame, min_documents: int = 10, min_length: int = 1, spare_copies: bool = False
+) -> DataFrame:
     """``documents`` without the lines whose key occurs in at least ``min_documents`` of them.
 
     Keys shorter than ``min_length`` code points are never dropped. The other lines
@@ -27,6 +29,10 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length:
     is one empty line and becomes an empty text. Each row counts as one document,
     repeated rows too; an empty table gives an empty result.
 
+    In a large group of copies every line is common. With ``spare_copies``, a text that
+    would lose more of its lines than it keeps, blank ones aside, stays whole, so that a
+    later search for near duplicates can keep one of the group.
+
     Lines are exploded, hashed to 64 bits and counted with a partial aggregation.
     Only the positions to drop travel back to the documents.
     """
@@ -52,11 +58,17 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length:
     )
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(places, "_dropped"), lambda i: F.get("_lines", i))
+    if spare_copies:
+        filled = F.size(F.filter("_lines", lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != ""))
+        dropped_places = F.when(2 * F.size("_dropped") <= filled, F.col("_dropped"))
+    else:
+        dropped_places = F.col("_dropped")
     rest = [c for c in documents.columns if c.lower() not in ("text", "n_lines", "n_dropped")]
     return (
         documents.select(*rest, "text", F.xxhash64("text").alias("_text"))
         .join(dropped, ["doc_id", "_text"], "left")
         .withColumn("_lines", lines)
+        .withColumn("_dropped", dropped_places)
         .select(
             *rest,
             F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit("")))

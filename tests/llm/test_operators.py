@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from ontology_analytics.llm import warc
 from ontology_analytics.llm.components import connected_components
 from ontology_analytics.llm.embeddings import near_duplicate_embeddings
@@ -206,6 +207,19 @@ def test_common_lines_go_from_every_document(documents, texts, empty):
     assert drop_common_lines(empty).count() == 0
 
 
+def test_one_of_many_copies_outlives_the_removal_of_common_lines(spark):
+    """Invented prose: a dozen copies and a dozen near copies of two texts, and others with a shared footer."""
+    rng = random.Random(5)
+    line = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(20))
+    copied, edited = "\n\n".join(line() for _ in range(6)), "\n".join(line() for _ in range(9))
+    others = [f"{line()}\n{line()}" for _ in range(12)]
+    texts = [copied] * 12 + [f"{edited}\nedition {i}" for i in range(12)] + [f"{x}\nAll rights reserved" for x in others]
+    docs = _table(spark, texts).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    cleaned = corpus_pipeline.remove_common_lines(spark, docs, "")
+    left = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each_group(spark, cleaned, "").collect()}
+    assert left == {0: copied, 12: texts[12], **{24 + i: x for i, x in enumerate(others)}}
+
+
 def test_counts_equal_a_unigram_tokenizer(documents, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = unigram_vocabulary(path)
