@@ -23,6 +23,9 @@ from ontology_analytics.llm.storage import saved
 BLOCK_ROWS = 2048
 BUCKET_ROWS = 256
 STRIP_ROWS = 256
+MOST_TABLES = 128
+# Pairs of each kind on which an index is measured.
+MEASURED_PAIRS = 10_000
 
 
 class HammingIndex(NamedTuple):
@@ -33,16 +36,15 @@ class HammingIndex(NamedTuple):
     width: int
 
 
-def table_layout(rows: int, cosine: float, recall: float) -> tuple[int, int]:
-    """Bits of a substring and number of tables for ``rows`` vectors.
+def substring_width(rows: int) -> int:
+    """Bits of a substring, so many that unrelated ones of ``rows`` vectors fill a bucket with about ``BUCKET_ROWS``."""
+    return min(24, max(6, math.ceil(math.log2(max(1, rows) / BUCKET_ROWS))))
 
-    Substrings grow with the logarithm of the rows, so that unrelated vectors fill a
-    bucket with about ``BUCKET_ROWS``. Tables are added until two vectors at exactly
-    ``cosine`` meet with a probability of ``recall``; closer ones meet more often.
-    """
-    width = min(24, max(6, math.ceil(math.log2(max(1, rows) / BUCKET_ROWS))))
+
+def expected_tables(width: int, cosine: float, recall: float) -> int:
+    """Tables in which two vectors at ``cosine`` meet with a probability of ``recall``, if their mean is zero."""
     meet = (1 - math.acos(cosine) / math.pi) ** width
-    return width, math.ceil(math.log(1 - recall) / math.log(1 - meet))
+    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
 def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = 30, seed: int = 0) -> np.ndarray:
@@ -57,6 +59,60 @@ def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = 30, seed: int =
     return axes @ rotation
 
 
+def substrings(index: HammingIndex, units: np.ndarray) -> np.ndarray:
+    """The value of each vector's code in each table."""
+    bits = ((units - index.mean) @ index.planes >= 0).reshape(len(units), -1, index.width)
+    return bits @ (1 << np.arange(index.width))
+
+
+def measured_pairs(units: np.ndarray, cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs among ``units``, and each of them with a vector made at exactly ``cosine``.
+
+    The made vector lies in the direction of another one, so that it shares what all have in common.
+    """
+    left, right, found = [], [], 0
+    for at in range(0, len(units), STRIP_ROWS):
+        a, b = np.nonzero(np.triu(units[at : at + STRIP_ROWS] @ units[at:].T >= cosine, 1))
+        left.append(a + at)
+        right.append(b + at)
+        found += len(a)
+        if found >= MEASURED_PAIRS:
+            break
+    left, right = (np.concatenate(x)[:MEASURED_PAIRS] for x in (left, right))
+    start, other = units[:MEASURED_PAIRS], np.roll(units, 1, axis=0)[:MEASURED_PAIRS]
+    across = other - (start * other).sum(axis=1, keepdims=True) * start
+    length = np.linalg.norm(across, axis=1, keepdims=True)
+    apart = length[:, 0] > 1e-6
+    made = cosine * start[apart] + math.sqrt(1 - cosine**2) * across[apart] / length[apart]
+    return [(a, b) for a, b in ((units[left], units[right]), (start[apart], made)) if len(a)]
+
+
+def build_index(units: np.ndarray, rows: int, cosine: float, recall: float) -> HammingIndex:
+    """An index for ``rows`` vectors like ``units``, with tables added until it finds ``recall`` of the measured pairs.
+
+    Codes are taken around the mean, which keeps buckets even but widens the angle
+    between vectors that have a direction in common. Where ``MOST_TABLES`` are not
+    enough, substrings get shorter, and in the end all vectors share one bucket.
+    """
+    size = units.shape[1]
+    # Codes suit the vectors that they are learned on better than others.
+    pairs, units = measured_pairs(units[1::2], cosine), units[::2]
+    mean = units.mean(axis=0) if len(units) > size else np.zeros(size)
+    planes, seed = np.zeros((size, 0)), 0
+    for width in range(substring_width(rows), 0, -1):
+        least = expected_tables(width, cosine, recall)
+        met = [np.zeros(len(a), bool) for a, _ in pairs]
+        for tables in range(1, MOST_TABLES + 1):
+            while planes.shape[1] < width * tables:
+                planes = np.hstack([planes, learn_rotation(units - mean, size, seed=seed)])
+                seed += 1
+            last = HammingIndex(mean, planes[:, width * (tables - 1) : width * tables], width)
+            met = [x | (substrings(last, a) == substrings(last, b))[:, 0] for x, (a, b) in zip(met, pairs)]
+            if tables >= least and all(x.mean() >= recall for x in met):
+                return HammingIndex(mean, planes[:, : width * tables], width)
+    return HammingIndex(mean, np.zeros((size, 1)), 1)
+
+
 def fit_index(vectors: DataFrame, cosine: float, recall: float, sample_rows: int = 10_000) -> HammingIndex | None:
     """An index fitted on the ``sample_rows`` rows of ``vec_id, unit`` that come first by a hash; None without rows."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("unit").toArrow()
@@ -64,20 +120,7 @@ def fit_index(vectors: DataFrame, cosine: float, recall: float, sample_rows: int
         return None
     units = [x.as_py() for x in sample.column("unit")]
     size = max(set(map(len, units)), key=lambda n: (sum(len(x) == n for x in units), n))
-    units = np.array([x for x in units if len(x) == size])
-    width, tables = table_layout(vectors.count(), cosine, recall)
-    mean = units.mean(axis=0) if len(units) > size else np.zeros(size)
-    planes, seed = np.zeros((size, 0)), 0
-    while planes.shape[1] < width * tables:
-        planes = np.hstack([planes, learn_rotation(units - mean, size, seed=seed)])
-        seed += 1
-    return HammingIndex(mean, planes[:, : width * tables], width)
-
-
-def substrings(index: HammingIndex, units: np.ndarray) -> np.ndarray:
-    """The value of each vector's code in each table."""
-    bits = ((units - index.mean) @ index.planes >= 0).reshape(len(units), -1, index.width)
-    return bits @ (1 << np.arange(index.width))
+    return build_index(np.array([x for x in units if len(x) == size]), vectors.count(), cosine, recall)
 
 
 def _unit_vectors(embeddings: DataFrame) -> DataFrame:
@@ -181,8 +224,8 @@ def near_duplicate_embeddings(embeddings: DataFrame, cosine: float = 0.9, recall
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
     Vectors are linked if their cosine is at least ``cosine``. Every reported link is
-    exact; ``recall`` is the expected share of links found among pairs at exactly that
-    cosine. ``n_links`` counts the other vectors linked directly, ``component_id`` is
+    exact; ``recall`` is the share of links to find among pairs at exactly that cosine,
+    measured on a sample. ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest ``vec_id`` reachable, and ``kept`` marks that vector. Equal vectors
     are compared once. Vectors that are null, empty or zero, that hold null or
     non-finite components, or that differ in dimensions from most of the sample have no

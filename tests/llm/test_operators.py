@@ -101,6 +101,18 @@ def test_embedding_links_equal_all_pairs(spark):
     assert near_duplicate_embeddings(table.limit(0)).count() == 0
 
 
+def test_embeddings_with_a_common_direction_keep_their_links(spark):
+    rng = np.random.default_rng(4)
+    own = rng.standard_normal((500, 64)) / 8
+    near = 0.6 * own + 0.8 * rng.standard_normal((500, 64)) / 8
+    vectors = np.sqrt(0.8) * np.eye(64)[0] + np.sqrt(0.2) * np.vstack([own, near])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = int((unit @ unit.T >= 0.9).sum()) - len(unit)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = near_duplicate_embeddings(table).agg(F.sum("n_links")).first()[0]
+    assert true > 500 and 0.94 * true <= found <= true
+
+
 def test_packed_ids_are_those_of_the_tokenizer(documents, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
