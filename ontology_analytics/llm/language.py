@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +47,19 @@ def _trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return buckets[inside].astype(np.int64), owner[:-2][inside]
 
 
-def fit_language_model(labelled: DataFrame, sample_rows: int = 5_000) -> LanguageModel:
-    """Trigram probabilities from about ``sample_rows`` rows of ``doc_id, text, lang``.
+def fit_language_model(labelled: DataFrame, language_rows: int = 2_000) -> LanguageModel:
+    """Trigram probabilities from up to about ``language_rows`` rows of each language of ``doc_id, text, lang``.
 
-    Rows are chosen by a hash of ``doc_id`` and read whole; the bound keeps the fit
-    as cheap on a large table as on a small one. Rows without a label or text are
-    left out. The counts that reach the driver are ``BUCKETS`` for each language.
+    Every label with a text of three bytes or more is a language, however rare. Rows are
+    chosen by a hash and read whole; the bound keeps the fit as cheap on a large table as
+    on a small one. Rows without a label or such a text are left out. The counts that
+    reach the driver are ``BUCKETS`` for each language.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and octet_length(text) >= 3")
+    sizes = saved(labelled.groupBy("lang").count(), "language-sizes")
+    languages = sorted(r.lang for r in sizes.collect())
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("count") < language_rows)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,11 +82,9 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 5_000) -> Languag
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    found = np.array(rows.column("lang").to_pylist(), dtype=str)
-    languages = sorted(set(found.tolist()))
     counts = np.ones((len(languages), BUCKETS))
-    if languages:
-        counts[np.searchsorted(languages, found), rows.column("bucket").to_numpy()] += rows.column("n").to_numpy()
+    of = pc.index_in(rows.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()
+    counts[of, rows.column("bucket").to_numpy()] += rows.column("n").to_numpy()
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 

@@ -208,6 +208,14 @@ def test_language_evidence(spark, empty):
     assert identify_languages(empty, fit_language_model(empty)).count() == 0
 
 
+def test_a_rare_language_is_known_on_a_large_table(spark):
+    common = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("the cat and the dog").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(100_000, "der hund und die katze in dem haus", "de")], common.schema)
+    model = fit_language_model(common.union(rare))
+    assert model.languages == ["de", "en"]
+    assert identify_languages(rare, model).first().language == "de"
+
+
 def test_common_lines_go_from_every_document(documents, texts, empty):
     key = lambda x: x.strip(" \t\n\x0b\x0c\r").encode().lower()
     split = [(x or "").split("\n") for x in texts]
