@@ -14,6 +14,7 @@ from ontology_analytics.llm.lines import drop_common_lines
 from ontology_analytics.llm.mixing import mix_sources
 from ontology_analytics.llm.near_duplicates import near_duplicates
 from ontology_analytics.llm.packing import pack_documents
+from ontology_analytics.llm.pages import host_suffix, markup_language, page_text, url_host
 from ontology_analytics.llm.quality import judge_quality
 from ontology_analytics.llm.sharding import assign_shards, shard_of
 from ontology_analytics.llm.token_counts import count_tokens
@@ -102,10 +103,25 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of all ``documents`` from their text, declared language and source."""
+    """The language of all ``documents`` and ``pages``, by a model of the labelled documents.
+
+    Rows have either a ``doc_id`` or a ``page_id``; ``lang`` is the declared language.
+    Documents have a source in place of a host, and no address. Pages declare their
+    language in markup, and their address gives a host and a suffix.
+    """
     documents = read_table(spark, tables_dir, "documents")
-    found = identify_languages(documents, fit_language_model(documents), declared=F.col("lang"), host=F.col("source"))
-    return found.select("doc_id", "lang", "language", "confidence", "kept")
+    model = fit_language_model(documents)
+    in_documents = identify_languages(documents, model, declared=F.col("lang"), host=F.col("source"))
+    pages = read_table(spark, tables_dir, "pages").select(
+        "page_id", page_text("html").alias("text"), markup_language("html").alias("lang"), url_host("url").alias("host")
+    )
+    in_pages = identify_languages(
+        pages, model, declared=F.col("lang"), suffix=host_suffix("host"), host=F.col("host")
+    )
+    found = "lang", "language", "confidence", "kept"
+    return in_documents.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), *found).unionByName(
+        in_pages.select(F.lit(None).cast("bigint").alias("doc_id"), "page_id", *found)
+    )
 
 
 def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

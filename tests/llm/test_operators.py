@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
-from ontology_analytics.llm import warc
+from ontology_analytics.llm import pages, queries, warc
 from ontology_analytics.llm.components import connected_components
 from ontology_analytics.llm.embeddings import near_duplicate_embeddings
 from ontology_analytics.llm.language import fit_language_model, identify_languages
@@ -208,6 +208,39 @@ def test_language_evidence(spark, empty):
     assert identify_languages(empty, fit_language_model(empty)).count() == 0
 
 
+def test_language_of_held_out_documents_from_text_and_source(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    model = fit_language_model(docs.where("doc_id % 2 = 0"))
+    found = identify_languages(docs.where("doc_id % 2 = 1"), model, host=F.col("source"))
+    right, total = found.agg(F.count_if(F.col("language") == F.col("lang")), F.count("*")).first()
+    assert total > 400 and right >= 0.98 * total
+
+
+def test_every_page_gets_a_language(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    found = queries.document_languages(spark, tables)
+    for name, key in (("documents", "doc_id"), ("pages", "page_id")):
+        ids = spark.read.parquet(os.path.join(tables, f"{name}.parquet")).select(key)
+        assert sorted(found.where(f"{key} is not null").select(key).collect()) == sorted(ids.collect())
+
+
+def test_evidence_of_pages(spark):
+    """Invented pages and addresses."""
+    rows = [
+        ("http://me@WWW.Shop.de:80/a?b", '<!DOCTYPE html>\n<HTML class="x" lang="de-AT"><script>var a="<p>";</script><p>Guten&nbsp;Tag</p>'),
+        ("https://127.0.0.1/", "<html data-lang='fr'><nav>Menu</nav><!-- <b> -->1 < 2</html>"),
+        ("shop", None),
+    ]
+    table = spark.createDataFrame(rows, "url string, html string")
+    host = pages.url_host("url")
+    got = table.select(host, pages.host_suffix(host), pages.markup_language("html"), pages.page_text("html")).collect()
+    assert [tuple(r) for r in got] == [
+        ("www.shop.de", "de", "de", "Guten Tag"),
+        ("127.0.0.1", None, None, "1 < 2"),
+        (None, None, None, None),
+    ]
+
+
 def test_a_rare_language_is_known_on_a_large_table(spark):
     common = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("the cat and the dog").alias("text"), F.lit("en").alias("lang"))
     rare = spark.createDataFrame([(100_000, "der hund und die katze in dem haus", "de")], common.schema)
