@@ -17,6 +17,7 @@ from ontology_analytics.llm.packing import pack_documents
 from ontology_analytics.llm.pages import host_suffix, markup_language, page_text, url_host
 from ontology_analytics.llm.quality import judge_quality
 from ontology_analytics.llm.sharding import assign_shards, shard_of
+from ontology_analytics.llm.slack_packing import pack_tightly
 from ontology_analytics.llm.token_counts import count_tokens
 from ontology_analytics.session import fresh_dir
 from ontology_analytics.sources.tables import read_table
@@ -133,3 +134,11 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of vocabulary pieces in each of the ``documents``."""
     return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def tightly_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the pieces of ``documents`` lie in as few sequences of 1,024 tokens as possible, with checksums."""
+    documents = read_table(spark, tables_dir, "documents")
+    packed = pack_tightly(documents, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
