@@ -13,16 +13,20 @@ from ontology_analytics.llm.language import fit_language_model, identify_languag
 from ontology_analytics.llm.lines import drop_common_lines
 from ontology_analytics.llm.mixing import mix_sources
 from ontology_analytics.llm.near_duplicates import near_duplicates
+from ontology_analytics.llm.ordering import joined_sha256
 from ontology_analytics.llm.packing import pack_documents
 from ontology_analytics.llm.pages import host_suffix, markup_language, page_text, url_host
+from ontology_analytics.llm.prefix_trie import prefix_trie
 from ontology_analytics.llm.quality import judge_quality
 from ontology_analytics.llm.sharding import assign_shards, shard_of
 from ontology_analytics.llm.slack_packing import pack_tightly
+from ontology_analytics.llm.structure_repair import repair_conversations
 from ontology_analytics.llm.token_counts import count_tokens
 from ontology_analytics.session import fresh_dir
 from ontology_analytics.sources.tables import read_table
 
 SHARDS = 24
+SHA256_OF_NOTHING = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
 
 def tokenizer_file(name: str) -> str:
@@ -142,3 +146,32 @@ def tightly_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = pack_tightly(documents, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of openings that conversations share, with a digest of those that end at each node."""
+    nodes, ends = prefix_trie(turns, conversations)
+    ended = joined_sha256(
+        ends.select("path.*", "conv_id", F.col("conv_id").cast("string").alias("text")), ["depth", "high", "low"], "conv_id", "text", ","
+    )
+    ended = ended.select(F.struct("depth", "high", "low").alias("path"), "sha256")
+    return nodes.join(ended, "path", "left").select(
+        "conv_id",
+        "path.depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("sha256", F.lit(SHA256_OF_NOTHING)).alias("ends_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of the repaired turns."""
+    report, repaired = repair_conversations(turns, conversations)
+    lines = repaired.select("conv_id", "step", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = joined_sha256(lines, ["conv_id"], "step", "line", "\n").withColumnRenamed("sha256", "repaired_sha256")
+    return report.join(digests, "conv_id", "left").withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.lit(SHA256_OF_NOTHING))
+    )
