@@ -6,7 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontology_analytics.plans import counts, neighborhoods, ontology, pipelines, quality, requests, sketches
+from ontology_analytics.plans import (
+    counts,
+    enrichment,
+    neighborhoods,
+    ontology,
+    pipelines,
+    quality,
+    repair,
+    requests,
+    similarity,
+    sketches,
+    targets,
+)
 from ontology_analytics.streaming import counts as stream_counts
 from ontology_analytics.streaming import requests as stream_requests
 
@@ -71,6 +83,11 @@ JOBS: dict[str, Job] = {
     "hub_diseases": sketches.hub_diseases_job,
     "approx_heavy_diseases": sketches.approx_heavy_diseases_job,
     "approx_gene_count_per_disease": sketches.approx_gene_count_per_disease_job,
+    # genes and diseases
+    "target_scores": targets.target_scores_job,
+    "similar_diseases": similarity.similar_diseases_job,
+    "gene_set_enrichment": enrichment.gene_set_enrichment_job,
+    "repair_associations": repair.repair_associations_job,
     # streaming, run until the input is used up
     "request_dedup_stream": stream_requests.request_dedup_stream_job,
     "query_volume_by_hour": stream_requests.query_volume_by_hour_job,

@@ -25,6 +25,7 @@ LABEL = "label"
 
 # Required columns of the two inputs of every count: name and Spark simple type.
 ASSOCIATIONS_REQUIRED = [(GENE, "string"), (DISEASE, "string")]
+SCORED_ASSOCIATIONS_REQUIRED = [*ASSOCIATIONS_REQUIRED, (DATASOURCE, "string"), (SCORE, "double")]
 HIERARCHY_REQUIRED = [(CHILD, "string"), (PARENT, "string")]
 # Raw query requests as they are submitted.
 QUERY_PAIRS_REQUIRED = [

@@ -30,6 +30,11 @@ def read_associations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return require_columns(read_table(spark, tables_dir, S.ASSOCIATIONS_TABLE), S.ASSOCIATIONS_REQUIRED)
 
 
+def read_scored_associations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Associations with their source and score, checked against their contract."""
+    return require_columns(read_table(spark, tables_dir, S.ASSOCIATIONS_TABLE), S.SCORED_ASSOCIATIONS_REQUIRED)
+
+
 def read_hierarchy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hierarchy edges checked against their contract and cut to child and parent."""
     return require_columns(read_table(spark, tables_dir, S.HIERARCHY_TABLE), S.HIERARCHY_REQUIRED)
