@@ -120,7 +120,7 @@ def mix_sources(
     numbered = with_running_total(
         spans.select("source_no", "block", F.lit(seed).alias("seed")).distinct(),
         "source_no",
-        ["seed", "block"],
+        ["seed", "source_no", "block"],
         F.lit(1),
         "index",
     ).drop("seed")
