@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ MOST_TABLES = 128
 # Pairs of each kind on which an index is measured.
 MEASURED_PAIRS = 10_000
 
+LINKS = "vec_id bigint, n_links bigint, tied bigint"
+
 
 class HammingIndex(NamedTuple):
     """The mean, one column of ``planes`` for each code bit, and the bits of a substring."""
@@ -113,14 +116,10 @@ def build_index(units: np.ndarray, rows: int, cosine: float, recall: float) -> H
     return HammingIndex(mean, np.zeros((size, 1)), 1)
 
 
-def fit_index(vectors: DataFrame, cosine: float, recall: float, sample_rows: int = 10_000) -> HammingIndex | None:
-    """An index fitted on the ``sample_rows`` rows of ``vec_id, unit`` that come first by a hash; None without rows."""
+def fit_index(vectors: DataFrame, cosine: float, recall: float, sample_rows: int = 10_000) -> HammingIndex:
+    """An index fitted on the ``sample_rows`` rows of ``vec_id, unit`` that come first by a hash; all have equal dimensions."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("unit").toArrow()
-    if not len(sample):
-        return None
-    units = [x.as_py() for x in sample.column("unit")]
-    size = max(set(map(len, units)), key=lambda n: (sum(len(x) == n for x in units), n))
-    return build_index(np.array([x for x in units if len(x) == size]), vectors.count(), cosine, recall)
+    return build_index(np.array(sample.column("unit").to_pylist()), vectors.count(), cosine, recall)
 
 
 def _unit_vectors(embeddings: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def _unit_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _with_codes(vectors: DataFrame, index: HammingIndex) -> DataFrame:
-    """``vec_id, copies, unit, codes`` of the vectors that have the dimensions of the index."""
+    """``vec_id, copies, unit, codes`` of vectors with the dimensions of the index."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,10 +144,8 @@ def _with_codes(vectors: DataFrame, index: HammingIndex) -> DataFrame:
             codes = pa.array(list(substrings(index, units).astype(np.int32)), pa.list_(pa.int32()))
             yield batch.append_column("codes", codes)
 
-    return (
-        vectors.select("vec_id", "copies", "unit")
-        .where(F.size("unit") == len(index.mean))
-        .mapInArrow(encode, "vec_id bigint, copies bigint, unit array<double>, codes array<int>")
+    return vectors.select("vec_id", "copies", "unit").mapInArrow(
+        encode, "vec_id bigint, copies bigint, unit array<double>, codes array<int>"
     )
 
 
@@ -215,9 +212,7 @@ def _found_links(coded: DataFrame, cosine: float) -> DataFrame:
         table, _, low, high = (x.as_py() for x in key)
         return _compare(block, table, low == high, cosine)
 
-    return met.groupBy("table", "bucket", "low", "high").applyInArrow(
-        compare, "vec_id bigint, n_links bigint, tied bigint"
-    )
+    return met.groupBy("table", "bucket", "low", "high").applyInArrow(compare, LINKS)
 
 
 def near_duplicate_embeddings(embeddings: DataFrame, cosine: float = 0.9, recall: float = 0.97) -> DataFrame:
@@ -227,9 +222,9 @@ def near_duplicate_embeddings(embeddings: DataFrame, cosine: float = 0.9, recall
     exact; ``recall`` is the share of links to find among pairs at exactly that cosine,
     measured on a sample. ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest ``vec_id`` reachable, and ``kept`` marks that vector. Equal vectors
-    are compared once. Vectors that are null, empty or zero, that hold null or
-    non-finite components, or that differ in dimensions from most of the sample have no
-    links. ``vec_id`` should be unique; extra columns are ignored; an empty table gives
+    are compared once. Vectors with different numbers of dimensions are never linked; each
+    number has an index of its own. Vectors that are null, empty or zero, or that hold null
+    or non-finite components, have no links. ``vec_id`` should be unique; extra columns are ignored; an empty table gives
     an empty result.
     """
     same = ["_key", "_check"]
@@ -245,11 +240,13 @@ def near_duplicate_embeddings(embeddings: DataFrame, cosine: float = 0.9, recall
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("unit").alias("unit")),
         "distinct-vectors",
     )
-    index = fit_index(firsts, cosine, recall)
-    if index is None:
-        alone = F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-        return vectors.select("vec_id", *alone)
-    found = saved(_found_links(saved(_with_codes(firsts, index), "vector-codes"), cosine), "vector-links")
+    sizes = firsts.groupBy(F.size("unit").alias("n")).count().where("count > 1").orderBy("n").collect()
+    parts = [firsts.sparkSession.createDataFrame([], LINKS)]
+    for size in sizes:
+        alike = firsts.where(F.size("unit") == size.n)
+        coded = saved(_with_codes(alike, fit_index(alike, cosine, recall)), "vector-codes")
+        parts.append(_found_links(coded, cosine))
+    found = saved(reduce(DataFrame.union, parts), "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("found"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("tied").alias("b")))
     groups = groups.withColumnRenamed("node", "vec_id")
