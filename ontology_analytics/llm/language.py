@@ -4,6 +4,8 @@ The likelihood of a text under each language comes from its byte trigrams. It is
 combined with the language that the page's markup declares and with priors of the
 address: how often each language occurs on the host, smoothed towards the address
 suffix, which is smoothed towards all rows. Evidence that a row lacks says nothing.
+A text that fits a blurred mixture of all languages better than any one of them is in
+none of them: it is in a language that the model does not know, or in no language.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ontology_analytics.llm.storage import saved
 from ontology_analytics.llm.wordhash import utf8_blocks
@@ -27,10 +30,13 @@ TRIGRAM_WEIGHT = 1 / 3
 DECLARED_RIGHT = 0.9
 # Rows of the wider group that stand in for missing rows of a host or suffix.
 SMOOTHING = 10.0
+# Share of rows expected in none of the languages, and the power that blurs their mixture.
+OUTSIDE = 0.01
+BLUR = 0.3
 
 
 class LanguageModel(NamedTuple):
-    """Languages and the log probability of each trigram bucket under each."""
+    """Languages and the log probability of each trigram bucket under each, and last under none of them."""
 
     languages: list[str]
     log_probability: np.ndarray
@@ -85,11 +91,14 @@ def fit_language_model(labelled: DataFrame, language_rows: int = 2_000) -> Langu
     counts = np.ones((len(languages), BUCKETS))
     of = pc.index_in(rows.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()
     counts[of, rows.column("bucket").to_numpy()] += rows.column("n").to_numpy()
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    blurred = shares.sum(axis=0) ** BLUR
+    outside = (blurred / blurred.sum() + 1 / BUCKETS) / 2
+    return LanguageModel(languages, np.log(np.vstack([shares, outside])))
 
 
 def _with_likelihoods(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``_text``: the weighted log likelihood of ``text`` under each language, null without a trigram."""
+    """Add ``_scores``: the weighted log likelihood of ``text`` under each row of the model, null without a trigram."""
     table = model.log_probability
     place = rows.columns.index("text")
 
@@ -104,10 +113,9 @@ def _with_likelihoods(rows: DataFrame, model: LanguageModel) -> DataFrame:
                 for k, logs in enumerate(table):
                     scores[here, k] = np.bincount(owner, weights=logs[buckets], minlength=len(bounds) - 1)
             lists = [list(x) if n else None for x, n in zip(scores * TRIGRAM_WEIGHT, seen)]
-            yield batch.append_column("_text", pa.array(lists, pa.list_(pa.float64())))
+            yield batch.append_column("_scores", pa.array(lists, pa.list_(pa.float64())))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(score, f"{fields}, _text array<double>")
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("_scores", ArrayType(DoubleType()))]))
 
 
 def _host_priors(scored: DataFrame, size: int) -> DataFrame:
@@ -116,7 +124,7 @@ def _host_priors(scored: DataFrame, size: int) -> DataFrame:
     A text counts for the language that it looks most like. The counts of a host are
     smoothed with the shares of its suffix, and those with the shares of all rows.
     """
-    best = F.array_position("_text", F.array_max("_text")) - 1
+    best = F.array_position("_scores", F.array_max("_scores")) - 1
     each = range(size)
     hosts = saved(
         scored.groupBy("_suffix", "_host").agg(*[F.count(F.when(best == k, 1)).alias(f"host_{k}") for k in each]),
@@ -144,8 +152,8 @@ def identify_languages(
     ``declared``, ``suffix`` and ``host`` are expressions over ``rows`` and may be left
     out. A null or unknown declaration says nothing; rows without a host or suffix
     share one. ``kept`` marks rows whose language has a posterior probability of at
-    least ``min_confidence``. A text of fewer than three bytes, or null, has no
-    language and is not kept. Repeated rows agree; an empty table gives an empty
+    least ``min_confidence``. A text in none of the languages of the model, and one of
+    fewer than three bytes or null, has no language and is not kept. Repeated rows agree; an empty table gives an empty
     result. Input columns stay, but for those named like the added ones.
     """
     rows = rows.drop("language", "confidence", "kept")
@@ -155,30 +163,33 @@ def identify_languages(
         nothing = {"language": F.lit(None).cast("string"), "confidence": F.lit(0.0), "kept": F.lit(False)}
         return rows.withColumns(nothing)
     evidence = {"_declared": declared, "_suffix": suffix, "_host": host}
-    rows = rows.withColumns(
-        {k: F.lit("") if v is None else F.coalesce(v.cast("string"), F.lit("")) for k, v in evidence.items()}
-    )
-    scored = _with_likelihoods(rows.select("text", "_suffix", "_host"), model)
+    evidence = [(F.lit("") if v is None else F.coalesce(v.cast("string"), F.lit(""))).alias(k) for k, v in evidence.items()]
+    # The other columns travel in one, so that no name of theirs meets one used here.
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{x}`") for x in names if x != "text"]).alias("_others")
+    scored = _with_likelihoods(rows.select("text", *evidence), model)
     priors = saved(_host_priors(scored, len(languages)), "host-priors")
 
-    others = max(1, len(languages) - 1)
+    rest = max(1, len(languages) - 1)
     posterior = [
-        F.get("_text", F.lit(k))
-        + F.log(F.get("_prior", F.lit(k)))
+        F.get("_scores", F.lit(k))
+        + F.log((1 - OUTSIDE) * F.get("_prior", F.lit(k)))
         + F.when(F.col("_declared") == lang, float(np.log(DECLARED_RIGHT)))
-        .when(F.col("_declared").isin(languages), float(np.log((1 - DECLARED_RIGHT) / others)))
+        .when(F.col("_declared").isin(languages), float(np.log((1 - DECLARED_RIGHT) / rest)))
         .otherwise(0.0)
         for k, lang in enumerate(languages)
     ]
-    known = F.col("_text").isNotNull()
+    # A declaration of a known language speaks against none of them as much as against the others.
+    outside = F.get("_scores", F.lit(len(languages))) + float(np.log(OUTSIDE))
+    outside += F.when(F.col("_declared").isin(languages), float(np.log((1 - DECLARED_RIGHT) / rest))).otherwise(0.0)
+    known = F.col("_scores").isNotNull()
     relative = F.aggregate("_all", F.lit(0.0), lambda total, x: total + F.exp(x - F.array_max("_all")))
     best = F.get(F.array(*map(F.lit, languages)), (F.array_position("_all", F.array_max("_all")) - 1).cast("int"))
     return (
-        _with_likelihoods(rows, model)
+        _with_likelihoods(rows.select("text", *evidence, others), model)
         .join(priors, ["_suffix", "_host"])
-        .withColumn("_all", F.when(known, F.array(*posterior)))
+        .withColumn("_all", F.when(known, F.array(*posterior, outside)))
         .withColumn("language", F.when(known, best))
-        .withColumn("confidence", F.when(known, 1 / relative).otherwise(0.0))
+        .withColumn("confidence", F.when(F.col("language").isNotNull(), 1 / relative).otherwise(0.0))
         .withColumn("kept", F.col("confidence") >= min_confidence)
-        .select(*names, "language", "confidence", "kept")
+        .select(*[F.col("text") if x == "text" else F.col("_others").getField(x).alias(x) for x in names], "language", "confidence", "kept")
     )
