@@ -19,7 +19,7 @@ def line_key(line: Column) -> Column:
 
 
 def drop_common_lines(
-    documents: DataFrame, min_documents: int = 10, min_length: int = 1, spare_copies: bool = False
+    documents: DataFrame, min_documents: int = 10, min_length: int = 1, groups: DataFrame | None = None
 ) -> DataFrame:
     """``documents`` without the lines whose key occurs in at least ``min_documents`` of them.
 
@@ -29,9 +29,9 @@ def drop_common_lines(
     is one empty line and becomes an empty text. Each row counts as one document,
     repeated rows too; an empty table gives an empty result.
 
-    In a large group of copies every line is common. With ``spare_copies``, a text that
-    would lose more of its lines than it keeps, blank ones aside, stays whole, so that a
-    later search for near duplicates can keep one of the group.
+    In a large group of copies every line is common. With ``groups``, a table of
+    ``doc_id, component_id``, the documents of a component count as one, so that only lines
+    which unrelated documents share are dropped, and copies stay for a later search.
 
     Lines are exploded, hashed to 64 bits and counted with a partial aggregation.
     Only the positions to drop travel back to the documents.
@@ -41,13 +41,13 @@ def drop_common_lines(
         lines, lambda x: F.when(F.char_length(line_key(x)) >= min_length, F.xxhash64(line_key(x)))
     )
     keyed = documents.select("doc_id", F.xxhash64("text").alias("_text"), hashes.alias("hashes"))
+    if groups is None:
+        found = keyed.select(F.explode(F.array_distinct("hashes")).alias("hash"))
+    else:
+        member = keyed.join(groups.select("doc_id", "component_id").distinct(), "doc_id", "left")
+        found = member.select(F.coalesce("component_id", "doc_id").alias("group"), F.explode("hashes").alias("hash")).distinct()
     common = saved(
-        keyed.select(F.explode(F.array_distinct("hashes")).alias("hash"))
-        .where("hash is not null")
-        .groupBy("hash")
-        .count()
-        .where(F.col("count") >= min_documents)
-        .select("hash"),
+        found.where("hash is not null").groupBy("hash").count().where(F.col("count") >= min_documents).select("hash"),
         "common-lines",
     )
     dropped = (
@@ -58,23 +58,22 @@ def drop_common_lines(
     )
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(places, "_dropped"), lambda i: F.get("_lines", i))
-    if spare_copies:
-        filled = F.size(F.filter("_lines", lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != ""))
-        dropped_places = F.when(2 * F.size("_dropped") <= filled, F.col("_dropped"))
-    else:
-        dropped_places = F.col("_dropped")
-    rest = [c for c in documents.columns if c.lower() not in ("text", "n_lines", "n_dropped")]
+    rest = [c for c in documents.columns if c.lower() not in ("doc_id", "text", "n_lines", "n_dropped")]
+    # The other columns travel in one, so that no name of theirs meets one used here.
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in rest]).alias("_others")
+    columns = {c: F.col("_others").getField(c).alias(c) for c in rest} | {"doc_id": F.col("doc_id")}
     return (
-        documents.select(*rest, "text", F.xxhash64("text").alias("_text"))
+        documents.select("doc_id", others, "text", F.xxhash64("text").alias("_text"))
         .join(dropped, ["doc_id", "_text"], "left")
         .withColumn("_lines", lines)
-        .withColumn("_dropped", dropped_places)
         .select(
-            *rest,
+            "doc_id",
+            "_others",
             F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit("")))
             .otherwise(F.array_join(kept, "\n"))
             .alias("text"),
             F.size("_lines").cast("bigint").alias("n_lines"),
             F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
         )
+        .select(*[columns[c] for c in documents.columns if c in columns], "text", "n_lines", "n_dropped")
     )

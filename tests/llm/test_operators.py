@@ -113,6 +113,16 @@ def test_embeddings_with_a_common_direction_keep_their_links(spark):
     assert true > 500 and 0.94 * true <= found <= true
 
 
+def test_vectors_of_all_dimensions_keep_their_links(spark):
+    rng = np.random.default_rng(2)
+    few = rng.standard_normal((20, 8))
+    vectors = [*rng.standard_normal((300, 16)), *few, *(few + 0.01), [1.0, 2.0], [2.0, 4.0], [3.0]]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r for r in near_duplicate_embeddings(table).collect()}
+    assert sum(got[300 + i].component_id == got[320 + i].component_id for i in range(20)) >= 19
+    assert (got[341].component_id, got[342].n_links) == (340, 0)
+
+
 def test_packed_ids_are_those_of_the_tokenizer(documents, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -194,6 +204,25 @@ def test_mix_meets_its_targets(documents, texts, empty):
     assert mix_sources(empty, F.lit(1))[0].count() == 0
 
 
+def test_the_mix_does_not_depend_on_the_number_of_partitions(spark, documents):
+    found = []
+    for partitions in ("8", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append(sorted(mix_sources(documents, F.col("source_no") + 1, share=1.2)[0].collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert found[0] == found[1]
+
+
+def test_columns_with_the_names_of_internal_ones_stay(spark, documents):
+    """Also repeated rows, which every operator treats like any other."""
+    names = ["_text", "_hash", "_others", "_scores", "_lines", "hash"]
+    table = documents.union(documents.limit(3)).withColumns({x: F.lit("mine") for x in names})
+    model = fit_language_model(table.withColumn("lang", F.lit("en")))
+    for result in (drop_common_lines(table), identify_languages(table, model), assign_shards(table, "doc_id", 3)):
+        assert set(table.columns) <= set(result.columns)
+        assert result.where(" and ".join(f"{x} = 'mine'" for x in names)).count() == table.count()
+
+
 def test_language_evidence(spark, empty):
     english, german = "the cat and the dog in the house ", "der hund und die katze in dem haus "
     labelled = _table(spark, [english * 3, "a man of the sea and the land"], "en").union(_table(spark, [german * 3], "de"))
@@ -216,6 +245,18 @@ def test_language_of_held_out_documents_from_text_and_source(spark, data_root):
     assert total > 400 and right >= 0.98 * total
 
 
+def test_an_unknown_language_and_junk_are_not_kept(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    junk = [(-1, "12 345 -- 67 ## 99 !! 00 $$ 12 %% 3"), (-2, "Olen iloinen, että tulit tänne tänään ja toit mukanasi hyvää ruokaa")]
+    for unknown in ("es", "de"):
+        model = fit_language_model(docs.where(F.col("lang") != unknown))
+        foreign = docs.where((F.col("lang") == unknown) & (F.length("text") > 60)).select("doc_id", "text")
+        found = identify_languages(foreign.union(spark.createDataFrame(junk, foreign.schema)), model)
+        kept, total = found.agg(F.count_if("kept"), F.count("*")).first()
+        assert total > 50 and kept <= 0.03 * total
+        assert found.where("doc_id < 0 and kept").isEmpty()
+
+
 def test_every_page_gets_a_language(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     found = queries.document_languages(spark, tables)
