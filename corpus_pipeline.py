@@ -20,17 +20,21 @@ from ontology_analytics.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is uncertain."""
-    found = identify_languages(docs, fit_language_model(docs), declared=F.col("lang"), host=F.col("source"))
+    """Drop texts that are in none of the languages of the labelled documents, and texts without letters.
+
+    The label of a document is no evidence for its own language; text and source decide.
+    """
+    found = identify_languages(docs, fit_language_model(docs), host=F.col("source"), min_confidence=0.5)
     return found.where("kept").select(docs.columns)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; texts made up mostly of such lines stay whole.
+    """Drop lines that ten or more unrelated documents share.
 
-    Those are copies of each other as a rule, of which the next stage keeps one.
+    Near duplicates count as one document here, so that the next stage finds them whole and keeps one.
     """
-    cleaned = drop_common_lines(docs, min_documents=10, spare_copies=True)
+    groups = saved(near_duplicates(docs, width=5, percent=80).select("doc_id", "component_id"), "related-documents")
+    cleaned = drop_common_lines(docs, min_documents=10, groups=groups)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
