@@ -24,13 +24,18 @@ _REQUEST_SCHEMA = (
 )
 
 
+def _units_since_1970(seconds: int):
+    """Whole units of so many ``seconds`` up to submission, in UTC whatever the session's time zone."""
+    return F.floor(F.unix_micros(S.SUBMITTED) / (seconds * 1_000_000))
+
+
 def _new_requests(batch: DataFrame, output_path: str, epoch_id: int) -> DataFrame:
     """One row for each request of the micro-batch that no earlier one has written.
 
     Rows of the same epoch are ignored: they come from an attempt that was stopped
     before it was recorded, and writing them again is harmless.
     """
-    first = batch.dropDuplicates([S.REQUEST]).withColumn(DAY, F.to_date(S.SUBMITTED))
+    first = batch.dropDuplicates([S.REQUEST]).withColumn(DAY, F.date_from_unix_date(_units_since_1970(86_400).cast("int")))
     low, high = first.agg(F.min(DAY), F.max(DAY)).first()
     known = (
         read_log(batch.sparkSession, output_path, _REQUEST_SCHEMA)
@@ -89,7 +94,7 @@ def start_query_volume(requests: DataFrame, log_path: str, checkpoint_path: str,
 
     def count(new: DataFrame, epoch_id: int) -> None:
         groups = new.select(
-            F.date_trunc("hour", S.SUBMITTED).alias("hour_start"),
+            F.timestamp_seconds(_units_since_1970(3600) * 3600).alias("hour_start"),
             _valid().alias("valid"),
             F.when(_valid(), F.get(F.col(S.PAIR), 0)).alias(S.GENE),
             F.when(_valid(), F.get(F.col(S.PAIR), 1)).alias(S.DISEASE),

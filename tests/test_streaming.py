@@ -113,6 +113,16 @@ def test_hourly_volume_survives_restart(spark, odd, run_dir):
     assert got.count() == raw.selectExpr("date_trunc('hour', submitted_at)").distinct().count()
 
 
+def test_hours_are_those_of_utc_in_any_time_zone(spark, odd):
+    expected = as_bag(rows_of(SR.query_volume_by_hour_job(spark, odd).selectExpr("unix_seconds(hour_start)", "requests")))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = as_bag(rows_of(SR.query_volume_by_hour_job(spark, odd).selectExpr("unix_seconds(hour_start)", "requests")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected and all(hour % 3600 == 0 for hour, _ in got)
+
+
 def test_a_stopped_setup_is_written_again(spark, odd, run_dir):
     out = os.path.join(run_dir, "out")
     # Made for the test: what an attempt leaves behind that was stopped while writing.
