@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ontology_analytics.plans import (
     counts,
     enrichment,
+    meaning,
     neighborhoods,
     ontology,
     pipelines,
@@ -17,6 +18,7 @@ from ontology_analytics.plans import (
     requests,
     similarity,
     sketches,
+    suggestions,
     targets,
 )
 from ontology_analytics.streaming import counts as stream_counts
@@ -86,6 +88,9 @@ JOBS: dict[str, Job] = {
     # genes and diseases
     "target_scores": targets.target_scores_job,
     "similar_diseases": similarity.similar_diseases_job,
+    "semantic_disease_similarity": meaning.semantic_disease_similarity_job,
+    "redundant_hierarchy_edges": meaning.redundant_hierarchy_edges_job,
+    "suggested_associations": suggestions.suggested_associations_job,
     "gene_set_enrichment": enrichment.gene_set_enrichment_job,
     "repair_associations": repair.repair_associations_job,
     # streaming, run until the input is used up

@@ -42,19 +42,27 @@ def descendant_gene_counts(associations: DataFrame, hierarchy: DataFrame) -> Dat
     """
     associations = require_columns(associations, S.ASSOCIATIONS_REQUIRED)
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
-    all_nodes = G.nodes(hierarchy)
-    closure = G.ancestor_closure(hierarchy).select(G.NODE, G.ANCESTOR)
+    return propagated_gene_counts(associations, G.nodes(hierarchy), G.ancestor_closure(hierarchy))
+
+
+def propagated_gene_counts(associations: DataFrame, all_nodes: DataFrame, closure: DataFrame) -> DataFrame:
+    """The counts of ``descendant_gene_counts`` from a closure that the caller has already."""
+    closure = closure.select(G.NODE, G.ANCESTOR)
     upward = closure.unionByName(all_nodes.select(G.NODE, F.col(G.NODE).alias(G.ANCESTOR))).distinct()
     evidence = associations.select(F.col(S.DISEASE).alias(G.NODE), S.GENE).where(
         F.col(G.NODE).isNotNull() & F.col(S.GENE).isNotNull()
     )
-    propagated = salted_join(evidence, upward, G.NODE, S.GENE, distinct=True).select(G.ANCESTOR, S.GENE)
-    genes = propagated.groupBy(F.col(G.ANCESTOR).alias(G.NODE)).agg(F.count_distinct(S.GENE).alias("genes"))
-    own = evidence.groupBy(G.NODE).agg(F.count_distinct(S.GENE).alias("own_genes"))
+    propagated = salted_join(evidence, upward, G.NODE, S.GENE, distinct=True)
+    own = F.max((F.col(G.NODE) == F.col(G.ANCESTOR)).cast("int")).alias("own")
+    genes = (
+        propagated.groupBy(F.col(G.ANCESTOR), S.GENE)
+        .agg(own)
+        .groupBy(F.col(G.ANCESTOR).alias(G.NODE))
+        .agg(F.count(F.lit(1)).alias("genes"), F.sum("own").alias("own_genes"))
+    )
     zero = F.lit(0).cast("bigint")
     return (
         all_nodes.join(genes, G.NODE, "left")
-        .join(own, G.NODE, "left")
         .select(
             F.col(G.NODE).alias(S.DISEASE),
             F.coalesce(F.col("genes"), zero).alias("genes"),
