@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,15 @@ def line_key(line: Column) -> Column:
     return F.when(only_ascii, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
+def _widespread(found: DataFrame, least: int) -> DataFrame:
+    return found.groupBy("hash").count().where(F.col("count") >= least).select("hash")
+
+
 def drop_common_lines(
-    documents: DataFrame, min_documents: int = 10, min_length: int = 1, groups: DataFrame | None = None
+    documents: DataFrame,
+    min_documents: int = 10,
+    min_length: int = 1,
+    related: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``documents`` without the lines whose key occurs in at least ``min_documents`` of them.
 
@@ -29,9 +38,10 @@ def drop_common_lines(
     is one empty line and becomes an empty text. Each row counts as one document,
     repeated rows too; an empty table gives an empty result.
 
-    In a large group of copies every line is common. With ``groups``, a table of
-    ``doc_id, component_id``, the documents of a component count as one, so that only lines
-    which unrelated documents share are dropped, and copies stay for a later search.
+    In a large group of copies every line is common. ``related`` finds such groups: it gets
+    the rows that hold a line of at least ``min_documents`` rows, all others being safe
+    anyway, and returns ``doc_id, component_id``. The documents of a component then count as
+    one, so that only lines which unrelated documents share are dropped.
 
     Lines are exploded, hashed to 64 bits and counted with a partial aggregation.
     Only the positions to drop travel back to the documents.
@@ -41,15 +51,17 @@ def drop_common_lines(
         lines, lambda x: F.when(F.char_length(line_key(x)) >= min_length, F.xxhash64(line_key(x)))
     )
     keyed = documents.select("doc_id", F.xxhash64("text").alias("_text"), hashes.alias("hashes"))
-    if groups is None:
-        found = keyed.select(F.explode(F.array_distinct("hashes")).alias("hash"))
-    else:
-        member = keyed.join(groups.select("doc_id", "component_id").distinct(), "doc_id", "left")
-        found = member.select(F.coalesce("component_id", "doc_id").alias("group"), F.explode("hashes").alias("hash")).distinct()
-    common = saved(
-        found.where("hash is not null").groupBy("hash").count().where(F.col("count") >= min_documents).select("hash"),
-        "common-lines",
-    )
+    if related is not None:
+        keyed = saved(keyed, "line-hashes")
+    found = keyed.select(F.explode(F.array_distinct("hashes")).alias("hash")).where("hash is not null")
+    common = saved(_widespread(found, min_documents), "common-lines")
+    if related is not None:
+        holders = keyed.select("doc_id", F.explode("hashes").alias("hash")).join(common, "hash").distinct()
+        holders = saved(holders, "lines-to-check")
+        groups = related(documents.join(holders.select("doc_id").distinct(), "doc_id", "left_semi"))
+        counted = holders.join(groups.select("doc_id", "component_id").distinct(), "doc_id", "left")
+        counted = counted.select(F.coalesce("component_id", "doc_id").alias("group"), "hash").distinct()
+        common = saved(_widespread(counted, min_documents), "common-lines")
     dropped = (
         keyed.select("doc_id", "_text", F.posexplode("hashes").alias("place", "hash"))
         .join(common, "hash")

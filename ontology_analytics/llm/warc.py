@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -132,6 +133,11 @@ def chunks(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
             number += 1
 
 
+def arrow_address(uri: str) -> str:
+    """The address of a file for Arrow, which knows S3 by one name only and not by those of Hadoop."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The payload chunks of all archives under ``path``, as rows of ``CHUNK_SCHEMA``.
 
@@ -144,7 +150,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch.column(0).to_pylist():
-                store, name = fs.FileSystem.from_uri(uri)
+                store, name = fs.FileSystem.from_uri(arrow_address(uri))
                 rows, size = [], 0
                 with io.BufferedReader(store.open_input_stream(name), CHUNK_BYTES) as stream:
                     for row in chunks(stream, chunk_bytes):
@@ -168,14 +174,19 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def archived_payloads(chunk_table: DataFrame) -> DataFrame:
     """``record_id, record_type, refers_to, payload_bytes, payload_digest``, one row for each record.
 
-    A revisit has the size and digest of the payload that it refers to.
+    A revisit has the size and digest of the payload that it refers to. If that is in none
+    of the archives, the size is null and the digest the one that the revisit declares.
+    A record that was written more than once has one row.
     """
-    ends = saved(chunk_table.where("last").drop("data", "chunk", "last"), "archived-records")
+    ends = chunk_table.where("last").drop("data", "chunk", "last").dropDuplicates(["record_id"])
+    ends = saved(ends, "archived-records")
     own = [F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest")]
     responses = ends.where("record_type = 'response'").select("record_id", "record_type", "refers_to", *own)
+    referred = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = (
         ends.where("record_type = 'revisit'")
-        .select("record_id", "record_type", "refers_to")
-        .join(responses.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest"), "refers_to")
+        .select("record_id", "record_type", "refers_to", "declared_digest")
+        .join(referred, "refers_to", "left")
+        .withColumn("payload_digest", F.coalesce("payload_digest", "declared_digest"))
     )
-    return responses.unionByName(revisits)
+    return responses.unionByName(revisits.select(responses.columns))

@@ -165,6 +165,18 @@ def test_archives_round_trip(spark, scratch):
         list(warc.chunks(io.BytesIO(b"WARC/1.1\r\nWARC-Record-ID: <a>\r\nWARC-Type: resource\r\nContent-Length: 9\r\n\r\nabc")))
 
 
+def test_archives_of_repeated_missing_and_no_pages(spark, scratch):
+    schema = "page_id bigint, url string, html string"
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (3, "u", "other")], schema)
+    rows = lambda name, table: (warc.write_archives(table, os.path.join(scratch, name)), warc.read_archives(spark, os.path.join(scratch, name)))[1]
+    found = {r.record_id: r for r in warc.archived_payloads(rows("repeated", warc.with_revisits(pages))).collect()}
+    assert warc.archived_payloads(rows("repeated-2", warc.with_revisits(pages))).count() == len(found) == 3
+    alone = warc.archived_payloads(rows("revisit", warc.with_revisits(pages).where("refers_to is not null"))).collect()
+    assert [(r.record_id, r.payload_bytes, r.payload_digest) for r in alone] == [("urn:page:1", None, found["urn:page:2"].payload_digest)]
+    assert warc.archived_payloads(rows("none", warc.with_revisits(pages.limit(0)))).isEmpty()
+    assert [warc.arrow_address(x) for x in ("s3a://b/k", "s3n://b/k", "hdfs://n/s3a://x")] == ["s3://b/k", "s3://b/k", "hdfs://n/s3a://x"]
+
+
 def test_shards_are_even_and_stable(documents, empty):
     keys = np.arange(50_000, dtype=np.uint64)
     before, after = jump_hash(keys, 24), jump_hash(keys, 25)
@@ -314,6 +326,20 @@ def test_one_of_many_copies_outlives_the_removal_of_common_lines(spark):
     assert left == {0: copied, 12: texts[12], **{24 + i: x for i, x in enumerate(others)}}
 
 
+def test_related_documents_count_once_for_common_lines(spark):
+    texts = [f"shared by few\nown {i}" for i in range(3)] + [f"shared by copies\nown {i % 2}" for i in range(6)] + ["alone", None]
+    asked = []
+
+    def related(some):
+        asked.extend(r.doc_id for r in some.collect())
+        return some.select("doc_id", F.when(F.col("doc_id") < 3, F.col("doc_id")).otherwise(3).alias("component_id"))
+
+    found = {r.doc_id: r.text for r in drop_common_lines(_table(spark, texts), min_documents=3, related=related).collect()}
+    # "own 0" and "own 1" are in four rows each, but in two unrelated documents.
+    assert found == {i: f"own {i}" if i < 3 else x or "" for i, x in enumerate(texts)}
+    assert sorted(asked) == list(range(9))
+
+
 def test_counts_equal_a_unigram_tokenizer(documents, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = unigram_vocabulary(path)
