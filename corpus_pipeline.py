@@ -33,8 +33,11 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Near duplicates count as one document here, so that the next stage finds them whole and keeps one.
     """
-    groups = saved(near_duplicates(docs, width=5, percent=80).select("doc_id", "component_id"), "related-documents")
-    cleaned = drop_common_lines(docs, min_documents=10, groups=groups)
+
+    def related(some: DataFrame) -> DataFrame:
+        return saved(near_duplicates(some, width=5, percent=80).select("doc_id", "component_id"), "related-documents")
+
+    cleaned = drop_common_lines(docs, min_documents=10, related=related)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
