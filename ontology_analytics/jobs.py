@@ -98,4 +98,5 @@ JOBS: dict[str, Job] = {
     "query_volume_by_hour": stream_requests.query_volume_by_hour_job,
     "streaming_query_counts": stream_counts.streaming_query_counts_job,
     "streaming_association_counts": stream_counts.streaming_association_counts_job,
+    "stream_snapshots": stream_counts.stream_snapshots_job,
 }

@@ -87,6 +87,18 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
         raise
 
 
+def mark_complete(spark: SparkSession, folder: str, epoch_id: int) -> None:
+    """Record that all rows of an epoch are in the logs of ``folder``."""
+    path = f"{folder}/complete/{epoch_id}"
+    _store(spark, path).create(_hadoop_path(spark, path), True).close()
+
+
+def last_complete_epoch(spark: SparkSession, folder: str) -> int:
+    """The last epoch whose rows are all written, and so those of all before it; -1 if there is none."""
+    found = _store(spark, folder).globStatus(_hadoop_path(spark, f"{folder}/complete/[0-9]*")) or []
+    return max((int(x.getPath().getName()) for x in found), default=-1)
+
+
 def latest_by_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key from its latest epoch; keys may be null and group like values."""
     latest = F.max_by(F.struct(*values), F.col(EPOCH))

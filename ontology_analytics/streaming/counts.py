@@ -19,10 +19,17 @@ the current count is their sum.
 Both write replay-safe logs (see :mod:`ontology_analytics.streaming.common`)
 and keep source offsets and state in a checkpoint folder, so a restart after
 a stop neither loses nor repeats input.
+
+``publish_query_counts`` and ``publish_evidence_counts`` merge what the log has gained
+into the last version of a keyed table and publish the next version as a whole. They may
+run beside the stream, one at a time. Reads then start from that version, and so cost no
+more the longer the stream has run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,13 +41,16 @@ from ontology_analytics.operators.counting import reached_genes, seed_gene_count
 from ontology_analytics.operators.neighborhood import reach, seeds_of
 from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.plans.counts import all_diseases
-from ontology_analytics.session import fresh_dir, shared_dir
+from ontology_analytics.session import checkpointed, fresh_dir
 from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import read_associations_table, read_hierarchy_table, read_query_pairs_table
+from ontology_analytics.sources.versions import publish, versions
 from ontology_analytics.streaming.common import (
     EPOCH,
     append_epoch,
+    last_complete_epoch,
     latest_by_key,
+    mark_complete,
     publish_once,
     published_table,
     read_log,
@@ -50,6 +60,10 @@ from ontology_analytics.streaming.common import (
 
 _MEMBER_SCHEMA = f"{S.QUERY} string, {S.DISEASE} string"
 _RESULT_SCHEMA = f"{S.QUERY} string, {S.RESULT} bigint"
+_COUNTING_KEY = ["key_kind", "key_id"]
+
+# Tables of a published version: what the next one continues from, and what users read.
+_STATE, _COUNTS = "state", "counts"
 
 
 def _null_safe_semi(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
@@ -83,13 +97,14 @@ def start_query_counts(
         batch.persist()
         try:
             answer(batch, epoch_id)
+            mark_complete(spark, out_path, epoch_id)
         finally:
             batch.unpersist()
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
         one = names_one_pair(S.QUERY)
         single = salted_join(batch.where(one), lookup, S.DISEASE, S.QUERY).select(S.QUERY, S.RESULT)
-        append_epoch(single, results_log, epoch_id)
+        append_epoch(single, results_log, epoch_id, [EPOCH])
         candidates = batch.where(~one)
         if not candidates.isEmpty():
             append_epoch(candidates, members_log, epoch_id)
@@ -100,7 +115,7 @@ def start_query_counts(
             )
             reached = reached_genes(reach(seeds_of(members), hierarchy), associations)
             pooled = members.join(reached, S.DISEASE).groupBy(S.QUERY).agg(F.count_distinct(S.GENE).alias(S.RESULT))
-            append_epoch(pooled, results_log, epoch_id)
+            append_epoch(pooled, results_log, epoch_id, [EPOCH])
 
     pairs = (
         valid_queries(requests)
@@ -117,10 +132,47 @@ def start_query_counts(
     )
 
 
+def _published_state(spark: SparkSession, out_path: str) -> tuple[DataFrame | None, int]:
+    """The state of the last published version and the last epoch in it; None and -1 before the first."""
+    published = versions(spark, f"{out_path}/versions", _COUNTS)
+    if not published:
+        return None, -1
+    state = spark.read.parquet(f"{published[-1]}/{_STATE}")
+    last = state.agg(F.max(EPOCH)).first()[0]
+    return state, -1 if last is None else last
+
+
+def _query_state(spark: SparkSession, out_path: str, until: int | None = None) -> DataFrame:
+    """``Query, Result, epoch``: the last published version and the results logged since, up to ``until``."""
+    state, last = _published_state(spark, out_path)
+    log = read_log(spark, f"{out_path}/results", _RESULT_SCHEMA).where(F.col(EPOCH) > last)
+    if until is not None:
+        log = log.where(F.col(EPOCH) <= until)
+    log = log.withColumn(EPOCH, F.col(EPOCH).cast("bigint"))
+    return latest_by_key(log if state is None else log.unionByName(state), [S.QUERY], [S.RESULT, EPOCH])
+
+
 def read_query_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The current ``Query, Result`` table of a query-count stream."""
-    log = read_log(spark, f"{out_path}/results", _RESULT_SCHEMA)
-    return latest_by_key(log, [S.QUERY], [S.RESULT])
+    return _query_state(spark, out_path).select(S.QUERY, S.RESULT)
+
+
+def publish_query_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Publish the results of all complete micro-batches as the next version and return it."""
+    state = _query_state(spark, out_path, last_complete_epoch(spark, out_path))
+    return _publish(spark, out_path, state, lambda written: written.select(S.QUERY, S.RESULT))
+
+
+def _publish(spark: SparkSession, out_path: str, state: DataFrame, counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    state = checkpointed(state)
+    publish(spark, f"{out_path}/versions", {_STATE: state, _COUNTS: counts(state)})
+    return read_published_counts(spark, out_path)
+
+
+def read_published_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """``Query, Result`` of the last published version of either stream; empty before the first."""
+    published = versions(spark, f"{out_path}/versions", _COUNTS)
+    return spark.read.parquet(f"{published[-1]}/{_COUNTS}") if published else spark.createDataFrame([], _RESULT_SCHEMA)
 
 
 def _routes(queries: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,7 +216,8 @@ def start_evidence_counts(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         new = batch.groupBy("key_kind", "key_id").agg(F.count(S.GENE).alias("new_genes"))
-        append_epoch(new, increments_log, epoch_id)
+        append_epoch(new, increments_log, epoch_id, [EPOCH])
+        mark_complete(spark, out_path, epoch_id)
 
     evidence = (
         associations.select(S.DISEASE, S.GENE)
@@ -182,22 +235,39 @@ def start_evidence_counts(
     )
 
 
-def read_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current ``Query, Result`` table of an evidence-count stream."""
-    log = read_log(spark, f"{out_path}/increments", "key_kind string, key_id string, new_genes bigint")
-    per_epoch = log.groupBy("key_kind", "key_id", EPOCH).agg(F.max("new_genes").alias("new_genes"))
-    totals = per_epoch.groupBy("key_kind", "key_id").agg(F.sum("new_genes").cast("bigint").alias(S.RESULT))
+def _evidence_state(spark: SparkSession, out_path: str, until: int | None = None) -> DataFrame:
+    """``key_kind, key_id, Result, epoch``: genes in the last published version and those logged since."""
+    state, last = _published_state(spark, out_path)
+    log = read_log(spark, f"{out_path}/increments", "key_kind string, key_id string, new_genes bigint").where(F.col(EPOCH) > last)
+    if until is not None:
+        log = log.where(F.col(EPOCH) <= until)
+    counted = log.groupBy(*_COUNTING_KEY, F.col(EPOCH).cast("bigint").alias(EPOCH)).agg(F.max("new_genes").alias(S.RESULT))
+    counted = counted if state is None else counted.unionByName(state)
+    return counted.groupBy(*_COUNTING_KEY).agg(F.sum(S.RESULT).cast("bigint").alias(S.RESULT), F.max(EPOCH).alias(EPOCH))
+
+
+def _counts_of_labels(spark: SparkSession, out_path: str, totals: DataFrame) -> DataFrame:
     keys = published_table(spark, out_path, "label_keys")
     on = (keys["key_kind"] == totals["key_kind"]) & keys["key_id"].eqNullSafe(totals["key_id"])
     return keys.join(totals, on).select(keys[S.QUERY], totals[S.RESULT])
 
 
+def read_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current ``Query, Result`` table of an evidence-count stream."""
+    return _counts_of_labels(spark, out_path, _evidence_state(spark, out_path))
+
+
+def publish_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Publish the counts after all complete micro-batches as the next version and return it."""
+    state = _evidence_state(spark, out_path, last_complete_epoch(spark, out_path))
+    return _publish(spark, out_path, state, lambda written: _counts_of_labels(spark, out_path, written))
+
+
 # ---------------------------------------------------------------- jobs
 
 
-def streaming_query_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``query_pairs`` against the static tables and return the final counts."""
-    shared_dir(spark)
+def _run_query_stream(spark: SparkSession, tables_dir: str) -> str:
+    """Stream all of ``query_pairs`` against the static tables and return the folder of the results."""
     run = fresh_dir(spark, "query-counts")
     run_to_completion(
         start_query_counts(
@@ -208,11 +278,11 @@ def streaming_query_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
             f"{run}/checkpoint",
         )
     )
-    return read_query_counts(spark, f"{run}/out")
+    return f"{run}/out"
 
 
-def streaming_association_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``associations`` against the static requests and return the final counts."""
+def _run_evidence_stream(spark: SparkSession, tables_dir: str) -> str:
+    """Stream all of ``associations`` against the static requests and return the folder of the results."""
     run = fresh_dir(spark, "evidence-counts")
     run_to_completion(
         start_evidence_counts(
@@ -223,4 +293,23 @@ def streaming_association_counts_job(spark: SparkSession, tables_dir: str) -> Da
             f"{run}/checkpoint",
         )
     )
-    return read_evidence_counts(spark, f"{run}/out")
+    return f"{run}/out"
+
+
+def streaming_query_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final counts of a stream of requests."""
+    return read_query_counts(spark, _run_query_stream(spark, tables_dir))
+
+
+def streaming_association_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final counts of a stream of evidence."""
+    return read_evidence_counts(spark, _run_evidence_stream(spark, tables_dir))
+
+
+def stream_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``stream, Query, Result``: the published versions of both streams after all their input."""
+    requests = publish_query_counts(spark, _run_query_stream(spark, tables_dir))
+    evidence = publish_evidence_counts(spark, _run_evidence_stream(spark, tables_dir))
+    return requests.select(F.lit("requests").alias("stream"), S.QUERY, S.RESULT).unionByName(
+        evidence.select(F.lit("evidence").alias("stream"), S.QUERY, S.RESULT)
+    )

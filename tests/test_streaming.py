@@ -133,3 +133,37 @@ def test_a_stopped_setup_is_written_again(spark, odd, run_dir):
     built = publish_once(spark, out, "lookup", lambda: spark.range(5))
     assert built.count() == 5
     assert publish_once(spark, out, "lookup", lambda: spark.range(9)).count() == 5
+
+
+@pytest.mark.parametrize("kind", ["requests", "evidence"])
+def test_published_versions_are_whole_and_follow_the_stream(spark, odd, run_dir, monkeypatch, kind):
+    name = "query_pairs" if kind == "requests" else "associations"
+    folder, out, ck = (os.path.join(run_dir, x) for x in (name, "out", "ck"))
+    chunks = _chunk_files(os.path.join(odd, f"{name}.parquet"), folder)
+    requests, a, h = read_query_pairs_table(spark, odd), read_associations_table(spark, odd), read_hierarchy_table(spark, odd)
+    schema = spark.read.parquet(os.path.join(odd, f"{name}.parquet")).schema
+    if kind == "requests":
+        start, publish, read, log = lambda s: SC.start_query_counts(s, a, h, out, ck), SC.publish_query_counts, SC.read_query_counts, "results"
+    else:
+        q = valid_queries(requests)
+        start, publish, read, log = lambda s: SC.start_evidence_counts(s, q, h, out, ck), SC.publish_evidence_counts, SC.read_evidence_counts, "increments"
+    assert SC.read_published_counts(spark, out).isEmpty()
+    _release(chunks[:2])
+    run_to_completion(start(_stream(spark, folder, schema)))
+    # The second micro-batch counts as stopped here, before all of its rows were written.
+    with monkeypatch.context() as patched:
+        patched.setattr(SC, "last_complete_epoch", lambda *_: 0)
+        early = as_bag(rows_of(publish(spark, out)))
+    first = as_bag(rows_of(publish(spark, out)))
+    assert early != first == as_bag(rows_of(read(spark, out)))
+    # Made for the test: what a writer leaves behind that was stopped within a version.
+    os.makedirs(os.path.join(out, "versions", "version-000000009-stopped", "state"))
+
+    _release(chunks[2:])
+    run_to_completion(start(_stream(spark, folder, schema)))
+    assert as_bag(rows_of(SC.read_published_counts(spark, out))) == first
+    expected = as_bag(rows_of(association_counts(valid_queries(requests), a, h)))
+    assert as_bag(rows_of(read(spark, out))) == as_bag(rows_of(publish(spark, out))) == expected
+
+    # Reads skip the log files that a version covers.
+    assert "PartitionFilters: [isnotnull(epoch" in read(spark, out)._jdf.queryExecution().toString()
