@@ -9,7 +9,7 @@ from ontology_analytics import schemas as S
 from ontology_analytics.functions.labels import query_label
 from ontology_analytics.operators import graph as G
 from ontology_analytics.operators.contract import require_columns
-from ontology_analytics.operators.counting import grouped_counts, order_results, reached_genes
+from ontology_analytics.operators.counting import grouped_counts, order_results
 from ontology_analytics.operators.neighborhood import seeds_of
 from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.sources.queries import valid_queries
@@ -93,8 +93,8 @@ def k_hop_association_counts(
     associations = require_columns(associations, S.ASSOCIATIONS_REQUIRED)
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
     labelled = queries.select(query_label().alias(S.QUERY), S.DISEASE)
-    reached = reached_genes(G.k_hop_reach(seeds_of(queries), hierarchy, k), associations)
-    return order_results(grouped_counts(labelled, reached, [S.QUERY]))
+    reach = G.k_hop_reach(seeds_of(queries), hierarchy, k)
+    return order_results(grouped_counts(labelled, reach, associations, [S.QUERY]))
 
 
 # ---------------------------------------------------------------- jobs

@@ -74,7 +74,7 @@ def disease_count_lookup(associations: DataFrame, hierarchy: DataFrame) -> DataF
     """``disease_id, Result`` for every known disease that reaches some association."""
     associations = require_columns(associations, S.ASSOCIATIONS_REQUIRED)
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
-    return seed_gene_counts(reached_genes(reach(all_diseases(associations, hierarchy), hierarchy), associations))
+    return seed_gene_counts(reach(all_diseases(associations, hierarchy), hierarchy), associations)
 
 
 def start_query_counts(

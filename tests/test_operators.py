@@ -72,3 +72,21 @@ def test_salt_buckets_follow_shuffle_partitions(spark, skewed):
         assert default_buckets(large) == 250
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_counts_do_not_list_the_genes_of_a_broad_disease_for_each_child(spark):
+    from ontology_analytics.operators.counting import further_genes, grouped_counts, largest_related, seed_gene_counts
+
+    children = [f"c{i}" for i in range(30)]
+    # Children know one gene of the broad disease and one of their own; c0 has a row without a gene.
+    rows = [(f"g{i}", "broad") for i in range(200)] + [(g, c) for c in children for g in ("g7", f"only-{c}")] + [(None, "c0"), (None, "bare")]
+    evidence = spark.createDataFrame(rows * 2, "gene_id string, disease_id string")
+    related = [(x, x) for x in [*children, "broad", "bare"]] + [(c, "broad") for c in children] + [("broad", c) for c in children]
+    reach = spark.createDataFrame(related, "disease_id string, related_disease string")
+
+    assert further_genes(largest_related(reach, evidence), evidence).count() == 60
+    expected = {c: 201 for c in children} | {"broad": 230, "bare": 0}
+    assert dict(rows_of(seed_gene_counts(reach, evidence))) == expected
+    asked = [("(a, c1)", "c1"), (None, "c1"), (None, "c2"), (None, "bare"), ("(b, bare)", "bare"), ("(b, none)", "none")]
+    queries = spark.createDataFrame(asked, "Query string, disease_id string")
+    assert dict(rows_of(grouped_counts(queries, reach, evidence, ["Query"]))) == {"(a, c1)": 201, None: 202, "(b, bare)": 0}
