@@ -8,13 +8,11 @@ lookup and nothing else; only labels that can pool several diseases (the null
 label, labels with ', ' inside an ID) are recorded in a member log, and a
 micro-batch that touches them recounts the union of their diseases' genes.
 
-``start_evidence_counts``: requests and hierarchy are static. Every query
-label is routed to a counting key (its disease when it names one pair, else
-the label itself), and each related disease is routed to the keys it
-feeds. Streaming evidence is joined to those routes and deduplicated on
-``(key, gene)`` in the state store, so a repeated association row never
-raises a count; each micro-batch appends the new distinct genes per key, and
-the current count is their sum.
+``start_evidence_counts``: requests and hierarchy are static. Every micro-batch logs
+its distinct pairs of a disease and a gene, if the disease is related to a queried one.
+Counts are taken from the distinct pairs of all micro-batches, so a repeated association
+row never raises a count. What is kept grows with the evidence alone, not with the
+number of diseases that a broad one is related to.
 
 Both write replay-safe logs (see :mod:`ontology_analytics.streaming.common`)
 and keep source offsets and state in a checkpoint folder, so a restart after
@@ -28,8 +26,6 @@ more the longer the stream has run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,11 +33,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ontology_analytics import schemas as S
 from ontology_analytics.functions.labels import names_one_pair, query_label
 from ontology_analytics.operators.contract import require_columns
-from ontology_analytics.operators.counting import reached_genes, seed_gene_counts
+from ontology_analytics.operators.counting import evidence_pairs, grouped_counts, pooled_counts, seed_gene_counts
 from ontology_analytics.operators.neighborhood import reach, seeds_of
 from ontology_analytics.operators.skew import salted_join
 from ontology_analytics.plans.counts import all_diseases
-from ontology_analytics.session import checkpointed, fresh_dir
+from ontology_analytics.session import fresh_dir
 from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import read_associations_table, read_hierarchy_table, read_query_pairs_table
 from ontology_analytics.sources.versions import publish, versions
@@ -60,7 +56,7 @@ from ontology_analytics.streaming.common import (
 
 _MEMBER_SCHEMA = f"{S.QUERY} string, {S.DISEASE} string"
 _RESULT_SCHEMA = f"{S.QUERY} string, {S.RESULT} bigint"
-_COUNTING_KEY = ["key_kind", "key_id"]
+_EVIDENCE_SCHEMA = f"{S.DISEASE} string, {S.GENE} string"
 
 # Tables of a published version: what the next one continues from, and what users read.
 _STATE, _COUNTS = "state", "counts"
@@ -113,8 +109,7 @@ def start_query_counts(
                 candidates.select(S.QUERY).distinct(),
                 S.QUERY,
             )
-            reached = reached_genes(reach(seeds_of(members), hierarchy), associations)
-            pooled = members.join(reached, S.DISEASE).groupBy(S.QUERY).agg(F.count_distinct(S.GENE).alias(S.RESULT))
+            pooled = pooled_counts(members, reach(seeds_of(members), hierarchy), associations, lookup, [S.QUERY])
             append_epoch(pooled, results_log, epoch_id, [EPOCH])
 
     pairs = (
@@ -160,12 +155,12 @@ def read_query_counts(spark: SparkSession, out_path: str) -> DataFrame:
 def publish_query_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Publish the results of all complete micro-batches as the next version and return it."""
     state = _query_state(spark, out_path, last_complete_epoch(spark, out_path))
-    return _publish(spark, out_path, state, lambda written: written.select(S.QUERY, S.RESULT))
+    return _publish(spark, out_path, state, state.select(S.QUERY, S.RESULT))
 
 
-def _publish(spark: SparkSession, out_path: str, state: DataFrame, counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    state = checkpointed(state)
-    publish(spark, f"{out_path}/versions", {_STATE: state, _COUNTS: counts(state)})
+def _publish(spark: SparkSession, out_path: str, state: DataFrame, counts: DataFrame) -> DataFrame:
+    # Both come from files that no longer change, so they agree without another copy of the state.
+    publish(spark, f"{out_path}/versions", {_STATE: state, _COUNTS: counts})
     return read_published_counts(spark, out_path)
 
 
@@ -175,29 +170,6 @@ def read_published_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{published[-1]}/{_COUNTS}") if published else spark.createDataFrame([], _RESULT_SCHEMA)
 
 
-def _routes(queries: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(label_keys, routes)``: each label's counting key, and related disease to key."""
-    labelled = (
-        queries.select(query_label().alias(S.QUERY), S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
-    )
-    one = names_one_pair(S.QUERY)
-    label_keys = labelled.where(one).select(
-        S.QUERY, F.lit("disease").alias("key_kind"), F.col(S.DISEASE).alias("key_id")
-    ).unionByName(
-        labelled.where(~one).select(S.QUERY, F.lit("label").alias("key_kind"), F.col(S.QUERY).alias("key_id")).distinct()
-    )
-    single_seeds = labelled.where(one).select(S.DISEASE).distinct()
-    single_routes = reach(single_seeds, hierarchy).select(
-        S.RELATED, F.lit("disease").alias("key_kind"), F.col(S.DISEASE).alias("key_id")
-    )
-    pooled = labelled.where(~one)
-    pooled_routes = (
-        pooled.join(reach(seeds_of(pooled), hierarchy), S.DISEASE)
-        .select(S.RELATED, F.lit("label").alias("key_kind"), F.col(S.QUERY).alias("key_id"))
-    )
-    return label_keys, single_routes.unionByName(pooled_routes).distinct()
-
-
 def start_evidence_counts(
     associations: DataFrame,
     queries: DataFrame,
@@ -209,25 +181,18 @@ def start_evidence_counts(
     """Start the stream that keeps ``Query, Result`` current as evidence arrives."""
     spark = associations.sparkSession
     hierarchy = require_columns(hierarchy, S.HIERARCHY_REQUIRED)
-    label_keys, routes = _routes(queries, hierarchy)
-    publish_once(spark, out_path, "label_keys", lambda: label_keys)
-    routes = publish_once(spark, out_path, "routes", lambda routes=routes: routes)
-    increments_log = f"{out_path}/increments"
+    labelled = queries.select(query_label().alias(S.QUERY), S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
+    labelled = publish_once(spark, out_path, "labels", lambda: labelled)
+    related = publish_once(spark, out_path, "related", lambda: reach(seeds_of(labelled), hierarchy))
+    wanted = related.select(F.col(S.RELATED).alias(S.DISEASE)).distinct()
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        new = batch.groupBy("key_kind", "key_id").agg(F.count(S.GENE).alias("new_genes"))
-        append_epoch(new, increments_log, epoch_id, [EPOCH])
+        append_epoch(evidence_pairs(batch).join(wanted, S.DISEASE, "left_semi"), f"{out_path}/evidence", epoch_id, [EPOCH])
         mark_complete(spark, out_path, epoch_id)
 
-    evidence = (
-        associations.select(S.DISEASE, S.GENE)
-        .where(F.col(S.DISEASE).isNotNull())
-        .join(routes, F.col(S.DISEASE) == F.col(S.RELATED))
-        .select("key_kind", "key_id", S.GENE)
-        .dropDuplicates(["key_kind", "key_id", S.GENE])
-    )
     return (
-        evidence.writeStream.outputMode("append")
+        associations.select(S.DISEASE, S.GENE)
+        .writeStream.outputMode("append")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or {"availableNow": True}))
@@ -235,32 +200,31 @@ def start_evidence_counts(
     )
 
 
-def _evidence_state(spark: SparkSession, out_path: str, until: int | None = None) -> DataFrame:
-    """``key_kind, key_id, Result, epoch``: genes in the last published version and those logged since."""
+def _evidence(spark: SparkSession, out_path: str, until: int | None = None) -> DataFrame:
+    """``disease_id, gene_id, epoch``: pairs in the last published version and those logged since, up to ``until``."""
     state, last = _published_state(spark, out_path)
-    log = read_log(spark, f"{out_path}/increments", "key_kind string, key_id string, new_genes bigint").where(F.col(EPOCH) > last)
+    log = read_log(spark, f"{out_path}/evidence", _EVIDENCE_SCHEMA).where(F.col(EPOCH) > last)
     if until is not None:
         log = log.where(F.col(EPOCH) <= until)
-    counted = log.groupBy(*_COUNTING_KEY, F.col(EPOCH).cast("bigint").alias(EPOCH)).agg(F.max("new_genes").alias(S.RESULT))
-    counted = counted if state is None else counted.unionByName(state)
-    return counted.groupBy(*_COUNTING_KEY).agg(F.sum(S.RESULT).cast("bigint").alias(S.RESULT), F.max(EPOCH).alias(EPOCH))
+    log = log.select(S.DISEASE, S.GENE, F.col(EPOCH).cast("bigint").alias(EPOCH))
+    return log if state is None else log.unionByName(state)
 
 
-def _counts_of_labels(spark: SparkSession, out_path: str, totals: DataFrame) -> DataFrame:
-    keys = published_table(spark, out_path, "label_keys")
-    on = (keys["key_kind"] == totals["key_kind"]) & keys["key_id"].eqNullSafe(totals["key_id"])
-    return keys.join(totals, on).select(keys[S.QUERY], totals[S.RESULT])
+def _counts_of_labels(spark: SparkSession, out_path: str, evidence: DataFrame) -> DataFrame:
+    labelled, related = (published_table(spark, out_path, name) for name in ("labels", "related"))
+    return grouped_counts(labelled, related, evidence, [S.QUERY])
 
 
 def read_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The current ``Query, Result`` table of an evidence-count stream."""
-    return _counts_of_labels(spark, out_path, _evidence_state(spark, out_path))
+    return _counts_of_labels(spark, out_path, _evidence(spark, out_path))
 
 
 def publish_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Publish the counts after all complete micro-batches as the next version and return it."""
-    state = _evidence_state(spark, out_path, last_complete_epoch(spark, out_path))
-    return _publish(spark, out_path, state, lambda written: _counts_of_labels(spark, out_path, written))
+    evidence = _evidence(spark, out_path, last_complete_epoch(spark, out_path))
+    state = evidence.groupBy(S.DISEASE, S.GENE).agg(F.max(EPOCH).alias(EPOCH))
+    return _publish(spark, out_path, state, _counts_of_labels(spark, out_path, evidence))
 
 
 # ---------------------------------------------------------------- jobs

@@ -167,3 +167,16 @@ def test_published_versions_are_whole_and_follow_the_stream(spark, odd, run_dir,
 
     # Reads skip the log files that a version covers.
     assert "PartitionFilters: [isnotnull(epoch" in read(spark, out)._jdf.queryExecution().toString()
+
+
+def test_evidence_is_kept_once_however_many_diseases_it_counts_for(spark, run_dir):
+    children = [f"c{i}" for i in range(20)]
+    folder, out, ck = (os.path.join(run_dir, x) for x in ("evidence", "out", "ck"))
+    rows = [(f"g{i}", "broad") for i in range(50)] + [("g1", "unrelated")]
+    evidence = spark.createDataFrame(rows * 2, "gene_id string, disease_id string")
+    evidence.write.parquet(folder)
+    queries = spark.createDataFrame([("q", c) for c in children], "gene_id string, disease_id string")
+    hierarchy = spark.createDataFrame([(c, "broad") for c in children], "disease_id_child string, disease_id_parent string")
+    run_to_completion(SC.start_evidence_counts(spark.readStream.schema(evidence.schema).parquet(folder), queries, hierarchy, out, ck))
+    assert spark.read.parquet(os.path.join(out, "evidence")).count() == 50
+    assert as_bag(rows_of(SC.read_evidence_counts(spark, out))) == as_bag([(f"(q, {c})", 50) for c in children])
