@@ -126,6 +126,13 @@ def test_enrichment_equals_exact_fractions(spark):
     assert all(got[x] == pytest.approx(expected[x], rel=1e-9) for x in expected)
 
 
+def test_enrichment_does_not_list_shared_genes(spark):
+    evidence = spark.createDataFrame([(f"g{i}", f"d{i % 3}") for i in range(9)], "gene_id string, disease_id string")
+    queries = spark.createDataFrame([(1, "g0"), (1, "g3")], "batch_id long, gene_id string")
+    plan = enrichment.gene_set_enrichment(queries, evidence)._jdf.queryExecution().executedPlan().toString()
+    assert "gene_id" not in plan
+
+
 def test_release_changes_equal_brute_force_and_swap(spark):
     evidence, edges, a, h = _random_tables(spark, 3, genes=40, rows=120)
     evidence.append(("only here", "alone", "a", 0.5)), evidence.append(("only there", "alone", "b", 0.5))
