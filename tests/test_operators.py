@@ -90,3 +90,47 @@ def test_counts_do_not_list_the_genes_of_a_broad_disease_for_each_child(spark):
     asked = [("(a, c1)", "c1"), (None, "c1"), (None, "c2"), (None, "bare"), ("(b, bare)", "bare"), ("(b, none)", "none")]
     queries = spark.createDataFrame(asked, "Query string, disease_id string")
     assert dict(rows_of(grouped_counts(queries, reach, evidence, ["Query"]))) == {"(a, c1)": 201, None: 202, "(b, bare)": 0}
+
+
+@pytest.fixture()
+def small_tasks(spark, monkeypatch):
+    """Tasks of 50 rows and no broadcasts, so that a few thousand rows are a large table."""
+    from ontology_analytics.operators import skew
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture()
+def broad_evidence(spark):
+    # Each disease has 20 genes; every gene row comes twice.
+    rows = [(f"g{(7 * i + j) % 500}", f"d{i}") for i in range(100) for j in range(20)] * 2
+    return spark.createDataFrame(rows, "gene_id string, disease_id string")
+
+
+def most_rows_of_a_partition(df):
+    from pyspark.sql import functions as F
+
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_evidence_is_compared_in_more_partitions_the_more_rows_it_has(spark, small_tasks, broad_evidence):
+    from ontology_analytics.operators.counting import evidence_pairs
+
+    pairs = evidence_pairs(broad_evidence)
+    assert pairs.count() == 2000
+    assert most_rows_of_a_partition(pairs) <= 50
+
+
+def test_counts_are_the_same_in_many_partitions(spark, small_tasks, broad_evidence):
+    from ontology_analytics.operators.counting import grouped_counts, seed_gene_counts
+
+    related = [(f"d{i}", f"d{j}") for i in range(100) for j in (i, (i + 1) % 100)]
+    reach = spark.createDataFrame(related, "disease_id string, related_disease string")
+    # The next disease starts 7 genes further on; the last one and the first share none.
+    assert dict(rows_of(seed_gene_counts(reach, broad_evidence))) == {f"d{i}": 27 for i in range(99)} | {"d99": 40}
+    queries = spark.createDataFrame([(f"(a, d{i})", f"d{i}") for i in range(90)] + [(None, "d0"), (None, "d1")], "Query string, disease_id string")
+    expected = {f"(a, d{i})": 27 for i in range(90)} | {None: 34}
+    assert dict(rows_of(grouped_counts(queries, reach, broad_evidence, ["Query"]))) == expected
