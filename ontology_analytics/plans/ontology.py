@@ -9,9 +9,9 @@ from ontology_analytics import schemas as S
 from ontology_analytics.functions.labels import query_label
 from ontology_analytics.operators import graph as G
 from ontology_analytics.operators.contract import require_columns
-from ontology_analytics.operators.counting import grouped_counts, order_results
+from ontology_analytics.operators.counting import evidence_partitions, grouped_counts, order_results
 from ontology_analytics.operators.neighborhood import seeds_of
-from ontology_analytics.operators.skew import salted_join
+from ontology_analytics.operators.skew import salted_join, spread_by
 from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import (
     read_associations_table,
@@ -52,7 +52,10 @@ def propagated_gene_counts(associations: DataFrame, all_nodes: DataFrame, closur
     evidence = associations.select(F.col(S.DISEASE).alias(G.NODE), S.GENE).where(
         F.col(G.NODE).isNotNull() & F.col(S.GENE).isNotNull()
     )
-    propagated = salted_join(evidence, upward, G.NODE, S.GENE, distinct=True)
+    partitions = evidence_partitions(associations, upward, G.NODE)
+    propagated = salted_join(evidence, upward, G.NODE, S.GENE, distinct=True, partitions=partitions)
+    if partitions is not None:
+        propagated = spread_by(propagated, partitions, G.ANCESTOR, S.GENE)
     own = F.max((F.col(G.NODE) == F.col(G.ANCESTOR)).cast("int")).alias("own")
     genes = (
         propagated.groupBy(F.col(G.ANCESTOR), S.GENE)

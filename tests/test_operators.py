@@ -134,3 +134,16 @@ def test_counts_are_the_same_in_many_partitions(spark, small_tasks, broad_eviden
     queries = spark.createDataFrame([(f"(a, d{i})", f"d{i}") for i in range(90)] + [(None, "d0"), (None, "d1")], "Query string, disease_id string")
     expected = {f"(a, d{i})": 27 for i in range(90)} | {None: 34}
     assert dict(rows_of(grouped_counts(queries, reach, broad_evidence, ["Query"]))) == expected
+
+
+def test_propagated_counts_and_evidence_rows_use_many_partitions(spark, small_tasks, broad_evidence):
+    from ontology_analytics.plans.neighborhoods import query_evidence
+    from ontology_analytics.plans.ontology import descendant_gene_counts
+
+    chain = spark.createDataFrame([(f"d{i}", f"d{i + 1}") for i in range(9)], "disease_id_child string, disease_id_parent string")
+    counts = {d: (genes, own) for d, genes, own in rows_of(descendant_gene_counts(broad_evidence, chain))}
+    assert counts == {f"d{i}": (20 + 7 * i, 20) for i in range(10)}
+    queries = spark.createDataFrame([("g", f"d{i}") for i in range(100)], "gene_id string, disease_id string")
+    rows = query_evidence(queries, broad_evidence, chain)
+    assert rows.count() == 2000 + 2 * 9 * 20
+    assert most_rows_of_a_partition(rows) <= 200
