@@ -174,3 +174,13 @@ def test_repaired_ids(spark):
     }
     again, none = repair.repair_associations(fixed.drop("repaired"))
     assert none.count() == 0 and not any(r.repaired for r in again.collect()) and again.count() == 4
+
+
+def test_evidence_repeated_for_ancestors_is_not_shuffled(spark):
+    evidence = spark.createDataFrame([("g", "child", "s", 0.5), ("g", "parent", "s", 1.0)], "gene_id string, disease_id string, datasource string, score double")
+    hierarchy = spark.createDataFrame([("child", "parent")], "disease_id_child string, disease_id_parent string")
+    scores = targets.target_scores(evidence, hierarchy)
+    assert sorted(rows_of(scores)) == [("child", "g", 0.5, 1, True), ("parent", "g", 1.125, 2, True)]
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    before_repeating = plan.split("Generate explode", 1)[0]
+    assert "Window" in before_repeating and "Exchange" not in before_repeating
