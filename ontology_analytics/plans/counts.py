@@ -26,7 +26,7 @@ from ontology_analytics.operators.counting import (
     seed_gene_counts,
 )
 from ontology_analytics.operators.neighborhood import reach, seeds_of
-from ontology_analytics.operators.skew import salted_join
+from ontology_analytics.operators.skew import distinct_rows, partitions_for, salted_join
 from ontology_analytics.sources.queries import valid_queries
 from ontology_analytics.sources.tables import (
     read_associations_table,
@@ -119,9 +119,10 @@ def request_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataF
     Redelivered copies of a request are identical, so ``distinct`` collapses
     them with a hash aggregation; requests never pool.
     """
-    requests = queries.select(S.REQUEST, S.BATCH, S.GENE, S.DISEASE).distinct()
+    partitions = partitions_for(queries.sparkSession, queries.count())
+    requests = distinct_rows(queries.select(S.REQUEST, S.BATCH, S.GENE, S.DISEASE), partitions)
     counts = seed_gene_counts(*_reach_and_evidence(queries, associations, hierarchy))
-    return salted_join(requests.where(F.col(S.DISEASE).isNotNull()), counts, S.DISEASE, S.REQUEST).select(
+    return salted_join(requests.where(F.col(S.DISEASE).isNotNull()), counts, S.DISEASE, S.REQUEST, partitions=partitions).select(
         S.REQUEST, S.BATCH, query_label().alias(S.QUERY), S.RESULT
     )
 
