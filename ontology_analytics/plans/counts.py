@@ -129,9 +129,10 @@ def request_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataF
 
 def pair_counts(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """``gene_id, disease_id, Result`` per distinct query pair; a null gene is its own pair."""
-    pairs = queries.select(S.GENE, S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
+    partitions = partitions_for(queries.sparkSession, queries.count())
+    pairs = distinct_rows(queries.select(S.GENE, S.DISEASE).where(F.col(S.DISEASE).isNotNull()), partitions)
     counts = seed_gene_counts(*_reach_and_evidence(queries, associations, hierarchy))
-    return salted_join(pairs, counts, S.DISEASE, S.GENE).select(S.GENE, S.DISEASE, S.RESULT)
+    return salted_join(pairs, counts, S.DISEASE, S.GENE, partitions=partitions).select(S.GENE, S.DISEASE, S.RESULT)
 
 
 def association_counts_with_zero(queries: DataFrame, associations: DataFrame, hierarchy: DataFrame) -> DataFrame:
