@@ -165,10 +165,9 @@ def labelled_association_counts(
     # A label that names one pair carries its gene and disease; for the rare
     # labels built from several pairs (', ' inside an ID) the smallest is used.
     one = names_one_pair(S.QUERY)
+    partitions = partitions_for(queries.sparkSession, queries.count())
     names = (
-        labelled.where(one)
-        .select(S.QUERY, S.GENE, S.DISEASE)
-        .distinct()
+        distinct_rows(labelled.where(one).select(S.QUERY, S.GENE, S.DISEASE), partitions)
         .unionByName(
             labelled.where(~one & F.col(S.QUERY).isNotNull())
             .groupBy(S.QUERY)
@@ -179,8 +178,8 @@ def labelled_association_counts(
     gl = gene_labels.select(S.GENE, F.col(S.LABEL).alias("gene_label"))
     dl = disease_labels.select(S.DISEASE, F.col(S.LABEL).alias("disease_label"))
     # A popular gene or disease names many labels, so both lookups are salted.
-    with_gene = salted_join(names, gl, S.GENE, S.QUERY, how="left")
-    named = salted_join(with_gene, dl, S.DISEASE, S.QUERY, how="left").select(S.QUERY, "gene_label", "disease_label")
+    with_gene = salted_join(names, gl, S.GENE, S.QUERY, how="left", partitions=partitions)
+    named = salted_join(with_gene, dl, S.DISEASE, S.QUERY, how="left", partitions=partitions).select(S.QUERY, "gene_label", "disease_label")
     out = counts.join(named, S.QUERY, "left").select(S.QUERY, S.RESULT, "gene_label", "disease_label")
     return order_results(out)
 
