@@ -9,7 +9,7 @@ time may publish to a folder. Old versions stay until someone removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +25,15 @@ def versions(spark: SparkSession, folder: str, last_table: str) -> list[str]:
     return [newest[number] for number in sorted(newest)]
 
 
-def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> str:
-    """Write ``tables`` in order as the next version and return its folder."""
+def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame | Callable[[str], DataFrame]]) -> str:
+    """Write ``tables`` in order as the next version and return its folder.
+
+    A table may be a function of that folder, called when all tables before it are written there.
+    """
     before = versions(spark, folder, list(tables)[-1])
     number = int(before[-1].rsplit("/", 1)[-1].split("-")[1]) + 1 if before else 1
     path = f"{folder}/version-{number:09d}-{uuid.uuid4().hex}"
     for name, table in tables.items():
+        table = table if isinstance(table, DataFrame) else table(path)
         table.write.parquet(f"{path}/{name}")
     return path

@@ -3,9 +3,8 @@
 Keyed results are kept as an append-only log: every micro-batch appends the
 rows it changed, tagged with its epoch id. A replayed micro-batch (after a
 crash between writing and committing progress) appends the same rows with the
-same epoch again; readers take distinct ``(epoch, key)`` rows and then the
-latest epoch per key, so a replay neither loses nor double counts anything and
-no file is ever deleted. The current table is a lazy view over the log,
+same epoch again; readers take one row per key from its latest epoch, or distinct
+rows, so a replay neither loses nor double counts anything and no file is ever deleted. The current table is a lazy view over the log,
 partitioned by key like any aggregation.
 """
 
@@ -78,9 +77,9 @@ def append_epoch(df: DataFrame, log_path: str, epoch_id: int, partition_by: Sequ
 
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
-    """The log rows with replays removed; an empty table before the first write."""
+    """The log rows as written, those of a replayed micro-batch more than once; an empty table before the first write."""
     try:
-        return spark.read.parquet(log_path).distinct()
+        return spark.read.parquet(log_path)
     except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], f"{schema}, {EPOCH} bigint")

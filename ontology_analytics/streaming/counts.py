@@ -26,6 +26,8 @@ more the longer the stream has run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,12 +157,12 @@ def read_query_counts(spark: SparkSession, out_path: str) -> DataFrame:
 def publish_query_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Publish the results of all complete micro-batches as the next version and return it."""
     state = _query_state(spark, out_path, last_complete_epoch(spark, out_path))
-    return _publish(spark, out_path, state, state.select(S.QUERY, S.RESULT))
+    return _publish(spark, out_path, state, lambda written: written.select(S.QUERY, S.RESULT))
 
 
-def _publish(spark: SparkSession, out_path: str, state: DataFrame, counts: DataFrame) -> DataFrame:
-    # Both come from files that no longer change, so they agree without another copy of the state.
-    publish(spark, f"{out_path}/versions", {_STATE: state, _COUNTS: counts})
+def _publish(spark: SparkSession, out_path: str, state: DataFrame, counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    # Counts start from the written state, so that the log is merged into it only once.
+    publish(spark, f"{out_path}/versions", {_STATE: state, _COUNTS: lambda version: counts(spark.read.parquet(f"{version}/{_STATE}"))})
     return read_published_counts(spark, out_path)
 
 
@@ -224,7 +226,7 @@ def publish_evidence_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Publish the counts after all complete micro-batches as the next version and return it."""
     evidence = _evidence(spark, out_path, last_complete_epoch(spark, out_path))
     state = evidence.groupBy(S.DISEASE, S.GENE).agg(F.max(EPOCH).alias(EPOCH))
-    return _publish(spark, out_path, state, _counts_of_labels(spark, out_path, evidence))
+    return _publish(spark, out_path, state, lambda written: _counts_of_labels(spark, out_path, written))
 
 
 # ---------------------------------------------------------------- jobs

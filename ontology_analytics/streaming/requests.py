@@ -78,7 +78,7 @@ def start_request_dedup(requests: DataFrame, output_path: str, checkpoint_path:
 
 def read_requests(spark: SparkSession, output_path: str) -> DataFrame:
     """The distinct requests written so far, with the columns of the stream."""
-    return read_log(spark, output_path, _REQUEST_SCHEMA).drop(EPOCH, DAY)
+    return read_log(spark, output_path, _REQUEST_SCHEMA).distinct().drop(EPOCH, DAY)
 
 
 def _valid():
@@ -110,7 +110,7 @@ def read_query_volume(spark: SparkSession, log_path: str) -> DataFrame:
         spark,
         f"{log_path}/volume",
         f"hour_start timestamp, valid boolean, {S.GENE} string, {S.DISEASE} string, requests bigint",
-    )
+    ).distinct()
     groups = log.groupBy("hour_start", "valid", S.GENE, S.DISEASE).agg(F.sum("requests").alias("requests"))
     return groups.groupBy("hour_start").agg(
         F.sum("requests").cast("bigint").alias("requests"),

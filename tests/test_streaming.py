@@ -180,3 +180,25 @@ def test_evidence_is_kept_once_however_many_diseases_it_counts_for(spark, run_di
     run_to_completion(SC.start_evidence_counts(spark.readStream.schema(evidence.schema).parquet(folder), queries, hierarchy, out, ck))
     assert spark.read.parquet(os.path.join(out, "evidence")).count() == 50
     assert as_bag(rows_of(SC.read_evidence_counts(spark, out))) == as_bag([(f"(q, {c})", 50) for c in children])
+
+
+def test_published_counts_start_from_the_merged_evidence(spark, run_dir, monkeypatch):
+    folder, out, ck = (os.path.join(run_dir, x) for x in ("evidence", "out", "ck"))
+    evidence = spark.createDataFrame([("g1", "d"), ("g2", "d"), (None, "d")], "gene_id string, disease_id string")
+    evidence.write.parquet(folder)
+    queries = spark.createDataFrame([("q", "d")], "gene_id string, disease_id string")
+    hierarchy = spark.createDataFrame([("d", "e")], "disease_id_child string, disease_id_parent string")
+    run_to_completion(SC.start_evidence_counts(spark.readStream.schema(evidence.schema).parquet(folder), queries, hierarchy, out, ck))
+    # Made for the test: the rows of a micro-batch that was written twice.
+    log = spark.read.parquet(os.path.join(out, "evidence"))
+    log.localCheckpoint().write.mode("append").partitionBy("epoch").parquet(os.path.join(out, "evidence"))
+    read = []
+    counted = SC.grouped_counts
+
+    def watched(labelled, related, found, columns):
+        read.extend(found.inputFiles())
+        return counted(labelled, related, found, columns)
+
+    monkeypatch.setattr(SC, "grouped_counts", watched)
+    assert rows_of(SC.publish_evidence_counts(spark, out)) == [("(q, d)", 2)]
+    assert read and all("/versions/" in x for x in read)
