@@ -55,11 +55,13 @@ def reached_genes(
     *,
     hot_keys: int = DEFAULT_HOT_KEYS,
     buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Distinct ``disease_id, gene_id``: genes on any disease related to each seed.
 
     ``reach`` holds ``disease_id, related_disease`` rows (a seed and one member
     of its neighbourhood). Seeds that reach no association have no row.
+    ``partitions`` is the number of partitions to join and compare in, if Spark's own is too low.
     """
     evidence = associations.select(F.col(S.DISEASE).alias(S.RELATED), S.GENE).where(F.col(S.RELATED).isNotNull())
     joined = salted_join(
@@ -70,8 +72,9 @@ def reached_genes(
         distinct=True,
         hot_keys=hot_keys,
         buckets=buckets,
+        partitions=partitions,
     )
-    return joined.select(S.DISEASE, S.GENE).distinct()
+    return distinct_rows(joined.select(S.DISEASE, S.GENE), partitions)
 
 
 def largest_related(reach: DataFrame, associations: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
 from ontology_analytics.operators.contract import require_tables
-from ontology_analytics.operators.counting import reached_genes
+from ontology_analytics.operators.counting import evidence_pairs, evidence_partitions, reached_genes
 from ontology_analytics.operators.neighborhood import reach
+from ontology_analytics.operators.skew import partitions_for
 from ontology_analytics.plans.counts import all_diseases
 from ontology_analytics.session import checkpointed
 from ontology_analytics.sources.versions import publish, versions
@@ -26,6 +27,8 @@ MERGE_AFTER = 20
 # Tables of a version: genes newly counted for diseases, all counted genes where they are written together, counts.
 GAINED, ALL_COUNTED, COUNTS = "gained", "counted", "counts"
 
+_COUNTED_SCHEMA = f"{S.DISEASE} string, {S.GENE} string"
+
 
 def disease_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete version of the lookup table ``disease_id, gene_count``."""
@@ -42,8 +45,14 @@ def _counted_genes(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     start = max((i for i, x in enumerate(done) if x in merged), default=-1)
     parts = [f"{done[start]}/{ALL_COUNTED}"] if start >= 0 else []
     parts += [f"{x}/{GAINED}" for x in done[start + 1 :]]
-    schema = f"{S.DISEASE} string, {S.GENE} string"
-    return (spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)), len(parts)
+    return (spark.read.schema(_COUNTED_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], _COUNTED_SCHEMA)), len(parts)
+
+
+def _partitions(new_pairs: DataFrame, related: DataFrame, before: DataFrame) -> int | None:
+    """Partitions for the genes that new evidence reaches or for those counted before, whichever are more."""
+    # Each counted gene is one row and adds one to the count of its disease.
+    counted = partitions_for(new_pairs.sparkSession, before.agg(F.sum(COUNT)).first()[0] or 0)
+    return max(filter(None, (evidence_partitions(new_pairs, related), counted)), default=None)
 
 
 def refresh_disease_counts(
@@ -65,21 +74,26 @@ def refresh_disease_counts(
         }
     )
     counted, parts = _counted_genes(spark, folder)
-    touched = new_evidence.select(S.DISEASE).where(F.col(S.DISEASE).isNotNull()).distinct()
+    new_pairs = checkpointed(evidence_pairs(new_evidence))
+    touched = new_pairs.select(S.DISEASE).distinct()
     # Being related is mutual, so the diseases to recount are those related to the touched ones.
-    related = reach(touched, hierarchy).select(F.col(S.RELATED).alias(S.DISEASE), F.col(S.DISEASE).alias(S.RELATED))
-    found = checkpointed(reached_genes(related, new_evidence).where(F.col(S.GENE).isNotNull()))
-    # The semi-join lets Spark send the new genes, if they are few, to the many counted ones instead of moving those.
-    known = counted.join(found, [S.DISEASE, S.GENE], "left_semi")
-    gained = checkpointed(found.join(known, [S.DISEASE, S.GENE], "left_anti"))
-    more = gained.groupBy(S.DISEASE).agg(F.count(F.lit(1)).alias("_more"))
-    zero = F.lit(0).cast("bigint")
+    related = checkpointed(reach(touched, hierarchy).select(F.col(S.RELATED).alias(S.DISEASE), F.col(S.DISEASE).alias(S.RELATED)))
     before = disease_counts(spark, folder)
-    listed = before.unionByName(all_diseases(new_evidence, hierarchy).withColumn(COUNT, zero))
-    counts = listed.groupBy(S.DISEASE).agg(F.max(COUNT).alias(COUNT)).join(more, S.DISEASE, "left")
-    tables = {GAINED: gained}
+    found = reached_genes(related, new_pairs, partitions=_partitions(new_pairs, related, before)).where(F.col(S.GENE).isNotNull())
+    zero = F.lit(0).cast("bigint")
+
+    def gained(version: str) -> DataFrame:
+        return spark.read.schema(_COUNTED_SCHEMA).parquet(f"{version}/{GAINED}")
+
+    def counts(version: str) -> DataFrame:
+        more = gained(version).groupBy(S.DISEASE).agg(F.count(F.lit(1)).alias("_more"))
+        listed = before.unionByName(all_diseases(new_pairs, hierarchy).withColumn(COUNT, zero))
+        raised = listed.groupBy(S.DISEASE).agg(F.max(COUNT).alias(COUNT)).join(more, S.DISEASE, "left")
+        return raised.select(S.DISEASE, (F.col(COUNT) + F.coalesce("_more", zero)).alias(COUNT))
+
+    tables = {GAINED: found.join(counted, [S.DISEASE, S.GENE], "left_anti")}
     if parts >= merge_after:
-        tables[ALL_COUNTED] = counted.unionByName(gained)
-    tables[COUNTS] = counts.select(S.DISEASE, (F.col(COUNT) + F.coalesce("_more", zero)).alias(COUNT))
+        tables[ALL_COUNTED] = lambda version: counted.unionByName(gained(version))
+    tables[COUNTS] = counts
     publish(spark, folder, tables)
     return disease_counts(spark, folder)

@@ -7,7 +7,9 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from ontology_analytics.operators import skew
 from ontology_analytics.plans import counts, lookup
 from ontology_analytics.sources.versions import versions
 
@@ -58,3 +60,22 @@ def test_a_stopped_refresh_changes_nothing(spark, scratch, tables, monkeypatch):
     assert as_bag(rows_of(lookup.disease_counts(spark, folder))) == as_bag(before)
     got = lookup.refresh_disease_counts(folder, evidence[1], hierarchy)
     assert as_bag(rows_of(got)) == as_bag(rows_of(counts.all_disease_counts(evidence[0].union(evidence[1]), hierarchy)))
+
+
+def test_genes_are_compared_in_more_partitions_the_more_there_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    # A chain of diseases with 20 genes each; rows come twice, and some lack a gene or a disease.
+    rows = [(f"g{20 * i + j}", f"d{i}") for i in range(50) for j in range(20)] * 2 + [(None, "d0"), (None, "bare"), ("g0", None)]
+    evidence = spark.createDataFrame(rows, "gene_id string, disease_id string")
+    hierarchy = spark.createDataFrame([(f"d{i}", f"d{i + 1}") for i in range(49)], "disease_id_child string, disease_id_parent string")
+    folder = os.path.join(scratch, "large-lookup")
+    counted = dict(rows_of(lookup.refresh_disease_counts(folder, evidence, hierarchy)))
+    assert counted == {f"d{i}": 40 if i in (0, 49) else 60 for i in range(50)} | {"bare": 0}
+
+    gained = spark.read.parquet(f"{versions(spark, folder, lookup.COUNTS)[-1]}/{lookup.GAINED}")
+    assert gained.count() == 2960
+    assert gained.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 100
+
+    few = spark.createDataFrame([("new", "d0"), ("g1", "d0"), ("g0", "d9")], "gene_id string, disease_id string")
+    counted |= {"d0": 41, "d1": 61} | {f"d{i}": 61 for i in (8, 9, 10)}
+    assert dict(rows_of(lookup.refresh_disease_counts(folder, few, hierarchy))) == counted
