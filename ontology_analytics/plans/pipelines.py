counts_from_paths: parse the association file once

Symptom: Counting from text files parsed the association file again for every step that reads the evidence.
Evidence: With 565,600 association rows, 12.0 million rows were read in all, since the file was parsed about a dozen times.
Fix: Once its columns are checked, the file is parsed into a checkpoint of its gene and disease columns, and all later steps read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2672 -> 2352 s, shuffle 6.31 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 39.35 -> 4.66 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11524 -> 9988 s, shuffle 32.90 -> 32.90 GB, spill 0.00 -> 0.00 GB, read 236.00 -> 27.95 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2284 -> 2002 s, shuffle 5.38 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 39.43 -> 4.65 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontology_analytics import schemas as S
-from ontology_analytics.operators.contract import require_columns
+from ontology_analytics.operators.contract import require_columns, require_tables
 from ontology_analytics.plans.counts import association_counts
+from ontology_analytics.session import checkpointed
 from ontology_analytics.sources.csv import read_csv_strings
 from ontology_analytics.sources.queries import queries_from_list
 from ontology_analytics.sources.tables import read_table
@@ -52,11 +53,20 @@ def counts_from_paths(
 ) -> DataFrame:
     """Association counts from an association CSV, a hierarchy CSV and a batch of queries.
 
-    One error names every missing column of both files.
+    One error names every missing column of both files. Counting reads the evidence several
+    times, and text is slow to parse, so that file is parsed once and its two columns are kept
+    in a checkpoint.
     """
     hierarchy = read_csv_strings(spark, hierarchy_path)
     associations = read_csv_strings(spark, associations_path)
-    return association_counts(query_table(spark, queries), associations, hierarchy)
+    asked = query_table(spark, queries)
+    associations, hierarchy = require_tables(
+        {
+            S.ASSOCIATIONS_TABLE: (associations, S.ASSOCIATIONS_REQUIRED),
+            S.HIERARCHY_TABLE: (hierarchy, S.HIERARCHY_REQUIRED),
+        }
+    )
+    return association_counts(asked, checkpointed(associations), hierarchy)
 
 
 def counts_from_config(spark: SparkSession, queries: QueryInput, config: Mapping[str, str]) -> DataFrame:

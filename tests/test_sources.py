@@ -8,6 +8,8 @@ import uuid
 import pytest
 
 from ontology_analytics.operators.contract import SchemaViolation, require_columns
+from ontology_analytics.plans import pipelines
+from ontology_analytics.plans.counts import association_counts
 from ontology_analytics.plans.pipelines import counts_from_config, counts_from_paths
 from ontology_analytics.schemas import ASSOCIATIONS_REQUIRED
 from ontology_analytics.sources.csv import read_associations_csv, read_csv, read_hierarchy_csv
@@ -52,6 +54,29 @@ def test_counts_from_config_golden_and_missing_key(spark, files):
         counts_from_config(spark, GOLDEN_QUERIES, {"disease_hierarchy": h})
 
 
+@pytest.fixture()
+def counted(monkeypatch):
+    """The evidence tables that were counted."""
+    tables = []
+
+    def watched(queries, associations, hierarchy):
+        tables.append(associations)
+        return association_counts(queries, associations, hierarchy)
+
+    monkeypatch.setattr(pipelines, "association_counts", watched)
+    return tables
+
+
+def test_evidence_file_is_parsed_once(spark, files, counted):
+    # Made-up rows: repeats, empty fields, a short row and one with a field too many.
+    a = files("associations.csv", "score,gene_id,disease_id\n1,g1,d1\n1,g1,d1\n2,,d1\n3,g2,\n4,g3\n5,g4,d2,extra\n6,,d3\n")
+    h = files("hierarchy.csv", "disease_id_child,disease_id_parent\nd1,d2\nd1,d2\nd3,\n")
+    asked = [("a", "d1"), ("a", "d1"), ("b", "d3"), (None, "d2"), ("c", "none"), ("c", None)]
+    out = counts_from_paths(spark, asked, associations_path=a, hierarchy_path=h)
+    assert [tuple(r) for r in out.collect()] == [(None, 2), ("(a, d1)", 2), ("(b, d3)", 0)]
+    assert counted[0].count() == 7 and counted[0].inputFiles() == []
+
+
 def test_pair_table_with_bad_tuple_fails(spark, files):
     a, h = _golden_files(files)
     pairs = spark.createDataFrame([(["g", "d"],), (["g"],)], "pair array<string>")
