@@ -77,6 +77,13 @@ def test_evidence_file_is_parsed_once(spark, files, counted):
     assert counted[0].count() == 7 and counted[0].inputFiles() == []
 
 
+def test_evidence_file_of_a_configuration_is_parsed_once(spark, files, counted):
+    a, h = _golden_files(files)
+    out = counts_from_config(spark, GOLDEN_QUERIES, {"gene_disease_associations": a, "disease_hierarchy": h})
+    assert [tuple(r) for r in out.collect()] == GOLDEN_RESULT
+    assert counted[0].count() == len(GOLDEN_ASSOCIATIONS) and counted[0].inputFiles() == []
+
+
 def test_pair_table_with_bad_tuple_fails(spark, files):
     a, h = _golden_files(files)
     pairs = spark.createDataFrame([(["g", "d"],), (["g"],)], "pair array<string>")
